@@ -56,6 +56,21 @@ def text(doc: Column, path: str) -> Column:
     )
 
 
+def is_object(value: Column) -> Column:
+    """TRUE when the variant is a JSON object."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
+def is_array(value: Column) -> Column:
+    """TRUE when the variant is a JSON array."""
+    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
+
+
+def is_present(value: Column) -> Column:
+    """TRUE when a looked-up field exists and is not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def elements(doc: Column, path: str) -> Column:
     """Elements of an array field as variants; NULL unless the value is an array."""
     return F.try_variant_get(doc, path, "array<variant>")

@@ -77,13 +77,16 @@ def with_rates(tickets: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def priced_tickets(docs: DataFrame, rates: DataFrame) -> DataFrame:
+def priced_tickets(docs: DataFrame, rates: DataFrame, keep_document: bool = False) -> DataFrame:
     """Every ticket with its EUR rate, EUR price and issue-date key.
 
-    Extra columns ``created_date``, ``partner_id`` and ``rate_found`` ride along
-    for reports; ``priced_ticket_table`` drops them.
+    Extra columns ``created_date``, ``partner_id``, ``rate_found`` and
+    ``ticket_position`` ride along for reports (and the ticket's own variant
+    ``t`` when ``keep_document``); ``priced_ticket_table`` drops them.
     """
-    priced = with_rates(ticket_rows_with_header(docs).drop("t"), rates)
+    rows = ticket_rows_with_header(docs)
+    priced = with_rates(rows if keep_document else rows.drop("t"), rates)
+    extra = ["t"] if keep_document else []
     return priced.select(
         "ticket_id",
         "booking_id",
@@ -98,6 +101,7 @@ def priced_tickets(docs: DataFrame, rates: DataFrame) -> DataFrame:
         "partner_id",
         "rate_found",
         "ticket_position",
+        *extra,
     )
 
 
