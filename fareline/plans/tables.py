@@ -40,11 +40,13 @@ def full_refresh(df: DataFrame, path: str) -> None:
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str], mode: str = "overwrite") -> None:
     """Write one folder per ``partition_col`` value, rows ordered by ``cluster_cols`` in each file.
 
-    Range partitioning on (partition, cluster) keys spreads a busy date over
-    several tasks, so file sizes stay bounded; each task sorts its rows.
+    The rebalance hint shuffles by the partition column and lets adaptive
+    execution split a busy date into several tasks and merge quiet dates, so
+    files stay near the advisory size without a sampling pass; each task then
+    sorts its rows by date and clustering key.
     """
     keys = [partition_col, *cluster_cols]
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid_out = df.hint("rebalance", partition_col).sortWithinPartitions(*keys)
     (
         laid_out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # On one machine, listing date folders on the driver beats a listing job.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     spark = builder.getOrCreate()
     apply_settings(spark)
     return spark
@@ -67,9 +70,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of one job, under the shared checkpoint folder."""
+    """A fresh, not yet existing folder for one run of one job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "fareline", purpose, uuid.uuid4().hex)
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return os.path.join(root, "fareline", purpose, uuid.uuid4().hex)
