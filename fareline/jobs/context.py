@@ -13,16 +13,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import documents, pricing, reporting, star
+from fareline.session import checkpoint_root
 from fareline.sources import tables
 
 
 class BookingData:
     """The input tables of one folder and the models derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None, shared: bool = False):
+        """``shared``: the job reads the parsed documents along several plan branches.
+
+        Then the deduplicated, parsed documents are computed once and cut from
+        their lineage with ``checkpoint()`` into the shared checkpoint folder;
+        every branch reads them back instead of re-reading and re-parsing the
+        raw JSON, and a lost executor does not force the parse to be redone.
+        """
         self.spark = spark
         self.folder = folder
         self._exports = exports
+        self.shared = shared
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -54,7 +63,11 @@ class BookingData:
 
     @cached_property
     def docs(self) -> DataFrame:
-        return documents.parse_documents(self.current)
+        docs = documents.current_documents(self.exports)
+        if self.shared:
+            checkpoint_root(self.spark)
+            docs = docs.checkpoint(eager=True)
+        return docs
 
     @cached_property
     def bookings(self) -> DataFrame:

@@ -21,16 +21,35 @@ from pyspark.sql import functions as F
 from fareline.functions import json_fields as J
 
 
+def _latest_upload():
+    return F.max(F.struct(F.col("uploaded_at"), F.col("raw_json")))
+
+
 def current_bookings(exports: DataFrame) -> DataFrame:
     """One row per ``bookingid``: its latest upload, ties broken by greatest text."""
-    latest = F.max(F.struct(F.col("uploaded_at"), F.col("raw_json"))).alias("latest")
-    return exports.groupBy("bookingid").agg(latest).select(
-        "bookingid", F.col("latest.raw_json").alias("raw_json"), F.col("latest.uploaded_at").alias("uploaded_at")
+    latest = _latest_upload()
+    return exports.groupBy("bookingid").agg(
+        latest.getField("raw_json").alias("raw_json"), latest.getField("uploaded_at").alias("uploaded_at")
+    )
+
+
+def current_documents(exports: DataFrame) -> DataFrame:
+    """``booking_id, uploaded_at, doc`` of the latest upload of each booking.
+
+    The document is parsed in the aggregate's own output, after the
+    deduplication: a filter on document fields written later cannot be pushed
+    below the aggregate, so each current document is parsed exactly once and
+    superseded uploads are never parsed.
+    """
+    latest = _latest_upload()
+    return exports.groupBy(F.col("bookingid").alias("booking_id")).agg(
+        latest.getField("uploaded_at").alias("uploaded_at"),
+        J.parse_document(latest.getField("raw_json")).alias("doc"),
     )
 
 
 def parse_documents(rows: DataFrame) -> DataFrame:
-    """``booking_id, uploaded_at, doc``: the export id, upload time and parsed document."""
+    """``booking_id, uploaded_at, doc`` for already-current export rows."""
     return rows.select(
         F.col("bookingid").alias("booking_id"),
         F.col("uploaded_at"),
