@@ -8,7 +8,7 @@ from fareline.sources.tables import (
     read_fx_rates,
     read_table,
 )
-from fareline.sources.csv_export import read_csv_export, write_csv_export
+from fareline.sources.csv_export import read_csv_export
 
 __all__ = [
     "read_table",
@@ -18,5 +18,4 @@ __all__ = [
     "read_cancellations",
     "read_disruption_days",
     "read_csv_export",
-    "write_csv_export",
 ]

@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.schemas import BOOKING_EXPORTS
 
+# The parser reports an unquoted empty field as ``nullValue`` and a quoted
+# empty field as ``emptyValue``; Spark then turns any value equal to
+# ``nullValue`` into NULL. A sentinel no export can contain keeps the two apart.
+_UNQUOTED_EMPTY = "\u0000fareline-unquoted-empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
-    "nullValue": "",
+    "nullValue": _UNQUOTED_EMPTY,
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "encoding": "UTF-8",
@@ -34,21 +39,3 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV export files with the declared three-column schema."""
     return spark.read.schema(BOOKING_EXPORTS).options(**CSV_OPTIONS).csv(path)
 
-
-def write_csv_export(rows: DataFrame, path: str) -> None:
-    """Write rows in the export format, one CSV file per output partition."""
-    (
-        rows.select("bookingid", "raw_json", "uploaded_at")
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", "false")
-        .option("nullValue", None)
-        .option("emptyValue", '""')
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
