@@ -709,6 +709,87 @@ class FullModel(Model):
                 out.append((bid, vid, partner, cur, vf, vt))
         return out
 
+def _header_of(bid, raw, up):
+    doc = parse(raw)
+    return (bid, ts(get(doc, "createdAt")), ts(get(doc, "updatedAt")),
+            text(get(doc, "userSelectedCurrency")), text(get(doc, "partnerIdOffer")))
+
+
+def replay_history(exports):
+    """Replay the header history one upload day at a time, literally."""
+    days = sorted({up.date() for _b, _r, up in exports})
+    open_versions, closed = {}, []
+    for day in days:
+        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        best = {}
+        for bid, raw, up in exports:
+            if up < as_of:
+                key = (up, (raw is not None, raw or ""))
+                if bid not in best or key > best[bid][0]:
+                    best[bid] = (key, raw, up)
+        for bid, (_k, raw, up) in best.items():
+            head = _header_of(bid, raw, up)
+            cur = open_versions.get(bid)
+            if cur is None:
+                open_versions[bid] = (head, as_of)
+            elif (cur[0][4], cur[0][3]) != (head[4], head[3]):
+                closed.append(cur[0] + (cur[1], as_of))
+                open_versions[bid] = (head, as_of)
+    rows = closed + [head + (start, None) for head, start in open_versions.values()]
+    return [r[:5] + (r[5], r[6]) for r in rows]
+
+
+def snapshot_history(history_rows, exports, as_of):
+    """Merge current headers into stored history rows (without version ids)."""
+    best = {}
+    for bid, raw, up in exports:
+        key = (up, (raw is not None, raw or ""))
+        if bid not in best or key > best[bid][0]:
+            best[bid] = (key, raw, up)
+    heads = {bid: _header_of(bid, raw, up) for bid, (_k, raw, up) in best.items()}
+    out, has_open = [], set()
+    for r in history_rows:
+        bid, c, u, cur, partner, _vid, vf, vt = r
+        if vt is not None:
+            out.append((bid, c, u, cur, partner, vf, vt))
+            continue
+        has_open.add(bid)
+        head = heads.get(bid)
+        if head is not None and (head[4], head[3]) != (partner, cur):
+            out.append((bid, c, u, cur, partner, vf, as_of))
+            out.append(head + (as_of, None))
+        else:
+            out.append((bid, c, u, cur, partner, vf, None))
+    for bid, head in heads.items():
+        if bid not in has_open:
+            out.append(head + (as_of, None))
+    return out
+
+
+def upload_volume(exports):
+    acc = {}
+    for bid, raw, up in exports:
+        a = acc.setdefault(up.date(), [0, set(), 0])
+        a[0] += 1
+        a[1].add(bid)
+        doc = parse(raw)
+        a[2] += len(arr(get(doc, "tickets")))
+    return [(d, a[0], len(a[1]), a[2]) for d, a in acc.items()]
+
+
+def cancellation_status(cancellations, exports):
+    known = {bid for bid, _r, _u in exports}
+    acc = {}
+    for bid, at, reason in cancellations:
+        a = acc.setdefault(bid, [0, None, set()])
+        a[0] += 1
+        if at is not None and (a[1] is None or at < a[1]):
+            a[1] = at
+        if reason is not None:
+            a[2].add(reason)
+    return [(bid, a[0], a[1], sorted(a[2]), bid in known) for bid, a in acc.items()]
+
+
 def normalize(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
