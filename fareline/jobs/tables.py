@@ -112,13 +112,22 @@ def clustered_ticket_layout(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str, build, schema: T.StructType, purpose: str,
                         first_cutoff: dt.datetime = FIRST_BUILD_CUTOFF, as_of: dt.date = REFRESH_AS_OF,
                         lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """A full first build from early uploads, then a partition refresh from all uploads."""
+    """A full first build from early uploads, then a partition refresh from all uploads.
+
+    The refresh keeps bookings whose latest upload falls on or after
+    ``as_of - lookback_days``. Every such booking keeps its latest upload when
+    older export rows are dropped first, so the raw rows are filtered on
+    ``uploaded_at`` before deduplication: the filter reaches the Parquet scan
+    and old row groups are skipped.
+    """
     path = work_dir(spark, purpose)
-    everything = BookingData(spark, folder)
-    early = BookingData(spark, folder, exports=everything.exports.where(F.col("uploaded_at") < F.lit(first_cutoff)))
+    exports = BookingData(spark, folder).exports
+    early = BookingData(spark, folder, exports=exports.where(F.col("uploaded_at") < F.lit(first_cutoff)))
     plan_tables.refresh_recent_partitions(spark, build(early), path, "uploaded_at_date", ["booking_id"])
+    since = dt.datetime.combine(as_of - dt.timedelta(days=lookback_days), dt.time(), tzinfo=dt.timezone.utc)
+    recent = BookingData(spark, folder, exports=exports.where(F.col("uploaded_at") >= F.lit(since)))
     plan_tables.refresh_recent_partitions(
-        spark, build(everything), path, "uploaded_at_date", ["booking_id"], as_of=as_of, lookback_days=lookback_days
+        spark, build(recent), path, "uploaded_at_date", ["booking_id"], as_of=as_of, lookback_days=lookback_days
     )
     return plan_tables.read_table(spark, path, schema)
 
