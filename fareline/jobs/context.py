@@ -13,12 +13,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import documents, pricing, reporting, star
-from fareline.session import checkpoint_root
+from fareline.session import apply_settings, checkpoint_root
 from fareline.sources import tables
 
 
 class BookingData:
-    """The input tables of one folder and the models derived from them."""
+    """The input tables of one folder and the models derived from them.
+
+    Creating one pins the session settings the models rely on, above all the
+    UTC session time zone: dates of upload times and the wall-clock times in
+    the documents are read as UTC whatever the session had before.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None, shared: bool = False):
         """``shared``: the job reads the parsed documents along several plan branches.
@@ -28,6 +33,7 @@ class BookingData:
         every branch reads them back instead of re-reading and re-parsing the
         raw JSON, and a lost executor does not force the parse to be redone.
         """
+        apply_settings(spark)
         self.spark = spark
         self.folder = folder
         self._exports = exports

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from fareline.operators import analysis, anomalies, documents, history, pricing, quality, reporting, star
+from fareline.operators import analysis, anomalies, approx, documents, history, pricing, quality, reporting, star
 from fareline.schemas import BOOKING_EXPORTS, FX_RATES
 
 UPLOAD = dt.datetime(2024, 3, 5, 12, 0, 0)
@@ -279,3 +279,22 @@ def test_replay_versions_follow_tracked_changes(spark):
         ("p1", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 5)),
         ("p2", dt.datetime(2024, 1, 5), None),
     ]
+
+
+def test_volume_model_flags_strike_days_and_not_ordinary_ones(spark):
+    # A made-up daily series: weekday pattern, slow growth, a summer bump and five strike days.
+    start = dt.date(2024, 1, 1)
+    strikes = {start + dt.timedelta(days=d) for d in (40, 95, 96, 150, 230)}
+    rows = []
+    for d in range(300):
+        day = start + dt.timedelta(days=d)
+        base = 60 + d // 10 + (25 if day.weekday() < 5 else 0) + (20 if 150 < d < 240 else 0)
+        n = base // 5 if day in strikes else base
+        rows.append((f"b{d}", booking(created=f"{day}T10:00:00", tickets=[ticket(f"t{d}-{k}", 1) for k in range(n)]), None))
+    model = {r.day: r for r in approx.daily_volume_baseline(pricing.priced_tickets(docs_of(spark, rows), rates(spark))).collect()}
+    assert len(model) == 300
+    judged = [r for r in model.values() if r.expected is not None and r.expected >= 50]
+    disrupted = [r for r in judged if r.day in strikes]
+    ordinary = [r for r in judged if r.day not in strikes]
+    assert sum(r.is_anomaly for r in disrupted) >= 0.7 * len(disrupted)
+    assert sum(r.is_anomaly for r in ordinary) <= 0.02 * len(ordinary)
