@@ -38,6 +38,16 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_document(text: Column, fn) -> Column:
+    """``fn(doc)`` over the parsed ``text``, parsing it once however often ``fn`` reads it.
+
+    The document is bound to a lambda variable, so Catalyst cannot copy the
+    parse into every place ``fn`` refers to it (as it does when a projection
+    defining the document is merged into the expressions that use it).
+    """
+    return F.transform(F.array(parse_document(text)), fn)[0]
+
+
 def field(doc: Column, path: str) -> Column:
     """The raw variant at ``path`` (``$.key``), or NULL."""
     return F.try_variant_get(doc, path, "variant")

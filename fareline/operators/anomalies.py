@@ -40,21 +40,27 @@ def _has_bad_element(doc: Column) -> Column:
 
 
 def document_problem(raw_json: Column) -> Column:
-    """'null', 'malformed', 'bad_element' or NULL for a clean document."""
-    doc = J.parse_document(raw_json)
-    return (
-        F.when(raw_json.isNull(), F.lit("null"))
-        .when(doc.isNull() | ~J.is_object(doc), F.lit("malformed"))
-        .when(_has_bad_element(doc), F.lit("bad_element"))
-    )
+    """'null', 'malformed', 'bad_element' or NULL for a clean document (parsed once)."""
+
+    def classify(doc: Column) -> Column:
+        return (
+            F.when(raw_json.isNull(), F.lit("null"))
+            .when(doc.isNull() | ~J.is_object(doc), F.lit("malformed"))
+            .when(_has_bad_element(doc), F.lit("bad_element"))
+        )
+
+    return J.with_document(raw_json, classify)
 
 
 def corrupt_export_records(exports: DataFrame) -> DataFrame:
-    """Every export row whose document cannot be read whole, with the first problem found."""
-    return (
-        exports.select("bookingid", "raw_json", "uploaded_at", document_problem(F.col("raw_json")).alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    """Every export row whose document cannot be read whole, with the first problem found.
+
+    Rows are kept by exploding a zero-or-one element list of problems rather
+    than by a filter: a filter on the problem would be pushed below the
+    projection and parse the document a second time.
+    """
+    problems = F.filter(F.array(document_problem(F.col("raw_json"))), lambda p: p.isNotNull())
+    return exports.select("bookingid", "raw_json", "uploaded_at", F.explode(problems).alias("problem"))
 
 
 def daily_parse_quality(exports: DataFrame) -> DataFrame:
