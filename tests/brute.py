@@ -700,6 +700,23 @@ class FullModel(Model):
         z = (means[last] - mu) / sd
         return [(last, means[last], z)] if z > 3 else []
 
+    def price_spike_excluding_disruptions(self):
+        disrupted = {r[0] for r in read(self.folder, "disruption_days")}
+        rows = []
+        for ym, tickets in self._monthly().items():
+            all_p = [float(t["ticket_price_eur"]) for t in tickets if t["ticket_price_eur"] is not None]
+            base_p = [float(t["ticket_price_eur"]) for t in tickets
+                      if t["ticket_price_eur"] is not None and t["created_date"] not in disrupted]
+            rows.append((ym, sum(all_p) / len(all_p) if all_p else None, sum(base_p) / len(base_p) if base_p else None))
+        base = [b for _ym, _m, b in rows if b is not None]
+        mu = sum(base) / len(base) if base else None
+        sd = math.sqrt(sum((b - mu) ** 2 for b in base) / (len(base) - 1)) if len(base) > 1 else None
+        out = []
+        for ym, m, _b in rows:
+            z = (m - mu) / sd if (sd and m is not None) else None
+            out.append((ym, m, mu, sd, z, bool(z is not None and z > 3)))
+        return out
+
     def booking_state_as_of(self):
         t = dt.datetime(2024, 6, 30, 23, 59, 59)
         out = []

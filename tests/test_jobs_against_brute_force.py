@@ -59,6 +59,8 @@ CASES = [
     ("partner_monthly_revenue", reports.partner_monthly_revenue, lambda m: m.partner_monthly_revenue()),
     ("tickets_on_default_rate", reports.tickets_on_default_rate, lambda m: m.tickets_on_default_rate()),
     ("travel_mode_monthly_volume", reports.travel_mode_monthly_volume, lambda m: m.travel_mode_monthly_volume()),
+    ("price_spike_excluding_disruptions", reports.price_spike_excluding_disruptions,
+     lambda m: m.price_spike_excluding_disruptions()),
     ("booking_state_as_of", tables.booking_state_as_of, lambda m: m.booking_state_as_of()),
 ]
 
