@@ -28,10 +28,11 @@ class BookingData:
     def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None, shared: bool = False):
         """``shared``: the job reads the parsed documents along several plan branches.
 
-        Then the deduplicated, parsed documents are computed once and cut from
-        their lineage with ``checkpoint()`` into the shared checkpoint folder;
-        every branch reads them back instead of re-reading and re-parsing the
-        raw JSON, and a lost executor does not force the parse to be redone.
+        Then the deduplicated documents are parsed and staged once, and their
+        typed columns (without the VARIANT) are cut from the lineage with
+        ``checkpoint()`` into the shared checkpoint folder; every branch reads
+        them back instead of re-reading and re-parsing the raw JSON, and a lost
+        executor does not force the parse to be redone.
         """
         apply_settings(spark)
         self.spark = spark
@@ -72,7 +73,7 @@ class BookingData:
         docs = documents.current_documents(self.exports)
         if self.shared:
             checkpoint_root(self.spark)
-            docs = docs.checkpoint(eager=True)
+            docs = documents.staged(docs).checkpoint(eager=True)
         return docs
 
     @cached_property

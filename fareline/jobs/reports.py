@@ -42,21 +42,21 @@ def passenger_type_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.passenger_type_price_pivot(data.report_tickets, data.passenger_links, data.master_passengers)
 
 
-def _priced_with_members(data: BookingData, key: str, id_key: str) -> DataFrame:
+def _priced_with_members(data: BookingData, ids: str) -> DataFrame:
     priced = pricing.priced_tickets(data.docs, data.rates, keep_document=True)
-    return priced.withColumn("members", analysis.member_ids("t", key, id_key)).drop("t")
+    return priced.withColumn("members", analysis.member_ids(f"t.{ids}")).drop("t")
 
 
 def passenger_revenue_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's EUR price split in cents over its distinct passengers."""
     data = BookingData(spark, folder)
-    return analysis.revenue_shares(_priced_with_members(data, "passengers", "passengerId"), "passenger_id")
+    return analysis.revenue_shares(_priced_with_members(data, "passenger_ids"), "passenger_id")
 
 
 def segment_revenue_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's EUR price split in cents over its distinct segments."""
     data = BookingData(spark, folder)
-    return analysis.revenue_shares(_priced_with_members(data, "segments", "segmentid"), "segment_id")
+    return analysis.revenue_shares(_priced_with_members(data, "segment_ids"), "segment_id")
 
 
 def partner_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,10 +169,10 @@ def revenue_shares(priced_with_members: DataFrame, member: str) -> DataFrame:
     )
 
 
-def member_ids(ticket: str, key: str, id_key: str):
-    """Distinct non-NULL member ids of a ticket's own list, in code-point order."""
-    ids = F.transform(J.elements(F.col(ticket), f"$.{key}"), lambda e: J.text(e, f"$.{id_key}"))
-    return F.array_sort(F.array_distinct(F.filter(F.coalesce(ids, F.array().cast("array<string>")), lambda x: x.isNotNull())))
+def member_ids(ids: str):
+    """Distinct non-NULL ids of a ticket's own member list (e.g. ``t.passenger_ids``), in code-point order."""
+    listed = F.coalesce(F.col(ids), F.array().cast("array<string>"))
+    return F.array_sort(F.array_distinct(F.filter(listed, lambda x: x.isNotNull())))
 
 
 def partner_monthly_revenue(report_tickets: DataFrame) -> DataFrame:

@@ -7,19 +7,34 @@ map-side before the shuffle: a booking re-sent a million times, or exact
 duplicate rows, collapse inside each input task and never pile up in a
 single reducer.
 
-``parse_documents`` parses each current document exactly once into a VARIANT;
-the flatteners below explode that variant. ``booking_id`` is always the outer
-export id, never an id written inside the document. Unnesting is inner: a
-missing, empty or non-array list gives no rows. Nothing is deduplicated.
+``current_documents`` parses each current document exactly once into a
+VARIANT and stages it into typed nested columns:
+
+* header fields ``created_at_timestamp``, ``updated_at_timestamp``,
+  ``user_selected_currency``, ``partner_id``;
+* ``passengers``: the booking-level entries (``passenger_id``, ``passenger_type``);
+* ``segments``: the booking-level entries with their raw time texts;
+* ``tickets``: ticket fields plus the ids of the ticket's own passengers and
+  segments.
+
+The flatteners explode these typed arrays. A job that reads the documents
+along several branches can checkpoint the staged columns alone, which hold
+only the fields the models use. ``booking_id`` is always the outer export id,
+never an id written inside the document. Unnesting is inner: a missing, empty
+or non-array list gives no rows; an element that is not an object gives a row
+of NULL fields. Nothing is deduplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import json_fields as J
 
+HEADER = ["created_at_timestamp", "updated_at_timestamp", "user_selected_currency", "partner_id"]
+STAGED = ["booking_id", "uploaded_at", *HEADER, "passengers", "segments", "tickets"]
+
 
 def _latest_upload():
     return F.max(F.struct(F.col("uploaded_at"), F.col("raw_json")))
@@ -33,75 +48,99 @@ def current_bookings(exports: DataFrame) -> DataFrame:
     )
 
 
+def _passenger_entry(p: Column) -> Column:
+    return F.struct(J.text(p, "$.passengerId").alias("passenger_id"), J.text(p, "$.type").alias("passenger_type"))
+
+
+def _segment_entry(s: Column) -> Column:
+    return F.struct(
+        J.text(s, "$.segmentid").alias("segment_id"),
+        J.text(s, "$.carriername").alias("carrier_name"),
+        J.text(s, "$.departuredatetime").alias("departure_text"),
+        J.text(s, "$.arrivaldatetime").alias("arrival_text"),
+        J.text(s, "$.travelmode").alias("travel_mode"),
+    )
+
+
+def _ticket_entry(t: Column) -> Column:
+    return F.struct(
+        J.text(t, "$.ticketid").alias("ticket_id"),
+        J.price(t).alias("ticket_price"),
+        J.text(t, "$.bookingCurrency").alias("ticket_currency"),
+        J.text(t, "$.vendorCode").alias("vendor_code"),
+        F.transform(J.elements(t, "$.passengers"), lambda p: J.text(p, "$.passengerId")).alias("passenger_ids"),
+        F.transform(J.elements(t, "$.segments"), lambda s: J.text(s, "$.segmentid")).alias("segment_ids"),
+    )
+
+
+def staged_columns(doc: Column) -> list[Column]:
+    """Typed header fields and entry lists of a parsed document."""
+    return [
+        J.lenient_timestamp(J.text(doc, "$.createdAt")).alias("created_at_timestamp"),
+        J.lenient_timestamp(J.text(doc, "$.updatedAt")).alias("updated_at_timestamp"),
+        J.text(doc, "$.userSelectedCurrency").alias("user_selected_currency"),
+        J.text(doc, "$.partnerIdOffer").alias("partner_id"),
+        F.transform(J.elements(doc, "$.passengers"), _passenger_entry).alias("passengers"),
+        F.transform(J.elements(doc, "$.segments"), _segment_entry).alias("segments"),
+        F.transform(J.elements(doc, "$.tickets"), _ticket_entry).alias("tickets"),
+    ]
+
+
 def current_documents(exports: DataFrame) -> DataFrame:
-    """``booking_id, uploaded_at, doc`` of the latest upload of each booking.
+    """The latest upload of each booking, parsed once and staged: ``booking_id, uploaded_at, doc`` and typed columns.
 
     The document is parsed in the aggregate's own output, after the
-    deduplication: a filter on document fields written later cannot be pushed
+    deduplication: filters on document fields written later cannot be pushed
     below the aggregate, so each current document is parsed exactly once and
     superseded uploads are never parsed.
     """
     latest = _latest_upload()
-    return exports.groupBy(F.col("bookingid").alias("booking_id")).agg(
+    parsed = exports.groupBy(F.col("bookingid").alias("booking_id")).agg(
         latest.getField("uploaded_at").alias("uploaded_at"),
         J.parse_document(latest.getField("raw_json")).alias("doc"),
     )
+    return parsed.select("booking_id", "uploaded_at", "doc", *staged_columns(F.col("doc")))
 
 
 def parse_documents(rows: DataFrame) -> DataFrame:
-    """``booking_id, uploaded_at, doc`` for already-current export rows."""
-    return rows.select(
+    """The same staged columns for rows that are already one per booking."""
+    parsed = rows.select(
         F.col("bookingid").alias("booking_id"),
         F.col("uploaded_at"),
         J.parse_document(F.col("raw_json")).alias("doc"),
     )
+    return parsed.select("booking_id", "uploaded_at", "doc", *staged_columns(F.col("doc")))
 
 
-def header_columns(doc=None) -> list:
-    """Header fields of a parsed document, by their model names."""
-    d = F.col("doc") if doc is None else doc
-    return [
-        J.lenient_timestamp(J.text(d, "$.createdAt")).alias("created_at_timestamp"),
-        J.lenient_timestamp(J.text(d, "$.updatedAt")).alias("updated_at_timestamp"),
-        J.text(d, "$.userSelectedCurrency").alias("user_selected_currency"),
-        J.text(d, "$.partnerIdOffer").alias("partner_id"),
-    ]
+def staged(docs: DataFrame) -> DataFrame:
+    """Only the typed columns, without the VARIANT document (the compact form to store)."""
+    return docs.select(*STAGED)
 
 
 def flatten_bookings(docs: DataFrame) -> DataFrame:
     """One typed header per document; unreadable documents give NULL fields."""
-    return docs.select(
-        "booking_id",
-        *header_columns(),
-        F.col("uploaded_at").alias("uploaded_at_timestamp"),
-    )
+    return docs.select("booking_id", *HEADER, F.col("uploaded_at").alias("uploaded_at_timestamp"))
 
 
 def flatten_passengers(docs: DataFrame) -> DataFrame:
     """One row per element of the booking-level ``passengers`` list."""
-    return (
-        docs.select("booking_id", "uploaded_at", F.explode(J.elements(F.col("doc"), "$.passengers")).alias("p"))
-        .select(
-            "booking_id",
-            J.text(F.col("p"), "$.passengerId").alias("passenger_id"),
-            J.text(F.col("p"), "$.type").alias("passenger_type"),
-            F.col("uploaded_at").alias("uploaded_at_timestamp"),
-        )
+    return docs.select("booking_id", "uploaded_at", F.explode("passengers").alias("p")).select(
+        "booking_id",
+        F.col("p.passenger_id").alias("passenger_id"),
+        F.col("p.passenger_type").alias("passenger_type"),
+        F.col("uploaded_at").alias("uploaded_at_timestamp"),
     )
 
 
 def booking_segment_entries(docs: DataFrame) -> DataFrame:
-    """Booking-level ``segments`` elements with their raw time texts."""
-    s = F.col("s")
-    return docs.select(
-        "booking_id", "uploaded_at", F.explode(J.elements(F.col("doc"), "$.segments")).alias("s")
-    ).select(
+    """Booking-level ``segments`` entries with their raw time texts."""
+    return docs.select("booking_id", "uploaded_at", F.explode("segments").alias("s")).select(
         "booking_id",
-        J.text(s, "$.segmentid").alias("segment_id"),
-        J.text(s, "$.carriername").alias("carrier_name"),
-        J.text(s, "$.departuredatetime").alias("departure_text"),
-        J.text(s, "$.arrivaldatetime").alias("arrival_text"),
-        J.text(s, "$.travelmode").alias("travel_mode"),
+        F.col("s.segment_id").alias("segment_id"),
+        F.col("s.carrier_name").alias("carrier_name"),
+        F.col("s.departure_text").alias("departure_text"),
+        F.col("s.arrival_text").alias("arrival_text"),
+        F.col("s.travel_mode").alias("travel_mode"),
         "uploaded_at",
     )
 
@@ -120,19 +159,16 @@ def flatten_segments(docs: DataFrame) -> DataFrame:
 
 
 def ticket_elements(docs: DataFrame, *extra) -> DataFrame:
-    """``booking_id, uploaded_at, ticket_position, t`` for each ``tickets`` element."""
-    return docs.select(
-        "booking_id", "uploaded_at", *extra, F.posexplode(J.elements(F.col("doc"), "$.tickets")).alias("ticket_position", "t")
-    )
+    """``booking_id, uploaded_at, ticket_position, t`` for each ``tickets`` entry (``t`` is the typed struct)."""
+    return docs.select("booking_id", "uploaded_at", *extra, F.posexplode("tickets").alias("ticket_position", "t"))
 
 
-def ticket_columns() -> list:
-    t = F.col("t")
+def ticket_columns() -> list[Column]:
     return [
-        J.text(t, "$.ticketid").alias("ticket_id"),
-        J.price(t).alias("ticket_price"),
-        J.text(t, "$.bookingCurrency").alias("ticket_currency"),
-        J.text(t, "$.vendorCode").alias("vendor_code"),
+        F.col("t.ticket_id").alias("ticket_id"),
+        F.col("t.ticket_price").alias("ticket_price"),
+        F.col("t.ticket_currency").alias("ticket_currency"),
+        F.col("t.vendor_code").alias("vendor_code"),
     ]
 
 
@@ -146,39 +182,19 @@ def flatten_tickets(docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_ticket_passengers(docs: DataFrame) -> DataFrame:
-    """Ticket-passenger links from each ticket's own ``passengers`` list."""
+def _ticket_links(docs: DataFrame, ids: str, name: str) -> DataFrame:
     return (
         ticket_elements(docs)
-        .select(
-            "booking_id",
-            "uploaded_at",
-            J.text(F.col("t"), "$.ticketid").alias("ticket_id"),
-            F.explode(J.elements(F.col("t"), "$.passengers")).alias("p"),
-        )
-        .select(
-            "booking_id",
-            "ticket_id",
-            J.text(F.col("p"), "$.passengerId").alias("passenger_id"),
-            F.col("uploaded_at").alias("uploaded_at_timestamp"),
-        )
+        .select("booking_id", "uploaded_at", F.col("t.ticket_id").alias("ticket_id"), F.explode(f"t.{ids}").alias(name))
+        .select("booking_id", "ticket_id", name, F.col("uploaded_at").alias("uploaded_at_timestamp"))
     )
 
 
+def flatten_ticket_passengers(docs: DataFrame) -> DataFrame:
+    """Ticket-passenger links from each ticket's own ``passengers`` list."""
+    return _ticket_links(docs, "passenger_ids", "passenger_id")
+
+
 def flatten_ticket_segments(docs: DataFrame) -> DataFrame:
     """Ticket-segment links from each ticket's own ``segments`` list."""
-    return (
-        ticket_elements(docs)
-        .select(
-            "booking_id",
-            "uploaded_at",
-            J.text(F.col("t"), "$.ticketid").alias("ticket_id"),
-            F.explode(J.elements(F.col("t"), "$.segments")).alias("s"),
-        )
-        .select(
-            "booking_id",
-            "ticket_id",
-            J.text(F.col("s"), "$.segmentid").alias("segment_id"),
-            F.col("uploaded_at").alias("uploaded_at_timestamp"),
-        )
-    )
+    return _ticket_links(docs, "segment_ids", "segment_id")

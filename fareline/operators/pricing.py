@@ -40,12 +40,7 @@ def rate_lookup(rates: DataFrame) -> DataFrame:
 
 def ticket_header_columns() -> list:
     """Header fields carried on every ticket row."""
-    doc = F.col("doc")
-    created = J.lenient_timestamp(J.text(doc, "$.createdAt"))
-    return [
-        F.to_date(created).alias("created_date"),
-        J.text(doc, "$.partnerIdOffer").alias("partner_id"),
-    ]
+    return [F.to_date("created_at_timestamp").alias("created_date"), F.col("partner_id")]
 
 
 def ticket_rows_with_header(docs: DataFrame) -> DataFrame:

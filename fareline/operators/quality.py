@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions import json_fields as J
 from fareline.operators import documents
 
 # Accepted values of the categorical fields.
@@ -76,7 +75,7 @@ def duplicate_ticket_ids(tickets: DataFrame) -> DataFrame:
 def tickets_missing_ids(docs: DataFrame) -> DataFrame:
     """Tickets without an id, with their zero-based position in the booking's list."""
     elems = documents.ticket_elements(docs)
-    return elems.where(J.text(F.col("t"), "$.ticketid").isNull()).select(
+    return elems.where(F.col("t.ticket_id").isNull()).select(
         "booking_id", F.col("ticket_position").cast("long").alias("ticket_position")
     )
 

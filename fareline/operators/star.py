@@ -61,13 +61,11 @@ def date_dimension(spark: SparkSession, start: str = CALENDAR_START, days: int =
 
 def booking_dimension(docs: DataFrame) -> DataFrame:
     """One header per current booking with its ``yyyyMMdd`` creation-date key."""
-    doc = F.col("doc")
-    created = J.lenient_timestamp(J.text(doc, "$.createdAt"))
     return docs.select(
         "booking_id",
-        J.text(doc, "$.userSelectedCurrency").alias("user_selected_currency"),
-        J.text(doc, "$.partnerIdOffer").alias("partner_id"),
-        J.date_key(F.to_date(created)).alias("booking_created_date_id"),
+        "user_selected_currency",
+        "partner_id",
+        J.date_key(F.to_date("created_at_timestamp")).alias("booking_created_date_id"),
     )
 
 

@@ -1,7 +1,7 @@
 """Build every model into tables in one run.
 
-The current documents are deduplicated and parsed once and written as a
-staging table of variants; every other model reads that table (or a model
+The current documents are deduplicated, parsed and staged once and written
+as a table of typed nested rows; every other model reads that table (or a model
 written after it), so the raw JSON is shuffled and parsed a single time per
 run however many models are built. Models are written in layer order:
 staging, intermediate, marts, then the monthly report.
@@ -51,7 +51,7 @@ MARTS = [
 def build_models(spark: SparkSession, exports: DataFrame, rates: DataFrame, warehouse: Warehouse) -> list[str]:
     """Write staging, intermediate and mart models plus the monthly report; return the table names."""
     write = plan_tables.full_refresh
-    write(documents.parse_documents(documents.current_bookings(exports)), warehouse.path("documents"))
+    write(documents.staged(documents.current_documents(exports)), warehouse.path("documents"))
     docs = warehouse.read(spark, "documents")
 
     write(documents.flatten_bookings(docs), warehouse.path("bookings"))

@@ -175,7 +175,7 @@ def stream_monthly_summary(spark: SparkSession, source: str, rates: DataFrame, c
     def rebuild(_batch_id: int) -> None:
         current = store.read_keyed(spark, current_table, BOOKING_EXPORTS)
         # Parsed once and checkpointed: the report reads the documents along several branches.
-        docs = documents.parse_documents(current).checkpoint()
+        docs = documents.staged(documents.parse_documents(current)).checkpoint()
         tickets = reporting.report_tickets(pricing.priced_tickets(docs, rates))
         report = reporting.monthly_summary(
             tickets,

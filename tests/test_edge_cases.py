@@ -179,7 +179,7 @@ def test_revenue_shares_add_up_to_the_price(spark):
     rows = [("b1", booking(tickets=[ticket("t1", "100.00", passengers=["c", "a", "b", "a"])]), None)]
     docs = docs_of(spark, rows)
     priced = pricing.priced_tickets(docs, rates(spark), keep_document=True)
-    priced = priced.withColumn("members", analysis.member_ids("t", "passengers", "passengerId")).drop("t")
+    priced = priced.withColumn("members", analysis.member_ids("t.passenger_ids")).drop("t")
     got = {r.passenger_id: r.share_eur for r in analysis.revenue_shares(priced, "passenger_id").collect()}
     assert got == {"a": Decimal("33.34"), "b": Decimal("33.33"), "c": Decimal("33.33")}
 
