@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.context import BookingData
-from fareline.operators import analysis, anomalies, approx, pricing
+from fareline.operators import analysis, anomalies, approx, pricing, reporting
 
 
 def top_partners_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +59,18 @@ def segment_revenue_shares(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.revenue_shares(_priced_with_members(data, "segment_ids"), "segment_id")
 
 
+def currency_exposure_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, original amounts and EUR revenue per creation month and ticket currency."""
+    return analysis.currency_exposure_monthly(BookingData(spark, folder).report_tickets)
+
+
+def carrier_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """EUR revenue per creation month and master carrier through even segment shares."""
+    data = BookingData(spark, folder, shared=True)
+    tickets = reporting.report_tickets(_priced_with_members(data, "segment_ids"))
+    return analysis.carrier_monthly_revenue(tickets, anomalies.segment_entries(data.docs))
+
+
 def partner_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, tickets and EUR revenue per partner and creation month."""
     return analysis.partner_monthly_revenue(BookingData(spark, folder).report_tickets)

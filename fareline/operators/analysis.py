@@ -148,7 +148,7 @@ def passenger_type_price_pivot(report_tickets: DataFrame, plinks: DataFrame, mas
     )
 
 
-def revenue_shares(priced_with_members: DataFrame, member: str) -> DataFrame:
+def revenue_shares(priced_with_members: DataFrame, member: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split each ticket's EUR price in whole cents over its distinct members.
 
     Each of ``n`` members gets ``floor(c / n)`` of the ``c`` cents and the
@@ -161,11 +161,20 @@ def revenue_shares(priced_with_members: DataFrame, member: str) -> DataFrame:
     extra = F.pmod(cents, n)
     base = ((cents - extra) / n).cast("decimal(38,0)")
     rows = priced_with_members.where(F.col("ticket_price_eur").isNotNull() & (F.size(members) > 0)).select(
-        "booking_id", "ticket_id", F.posexplode(members).alias("position", member), base.alias("base"), extra.alias("extra")
+        "booking_id",
+        "ticket_id",
+        *keep,
+        F.posexplode(members).alias("position", member),
+        base.alias("base"),
+        extra.alias("extra"),
     )
     share_cents = F.col("base") + F.when(F.col("position") < F.col("extra"), F.lit(1)).otherwise(F.lit(0))
     return rows.select(
-        "booking_id", "ticket_id", member, (share_cents.cast("decimal(38,0)") / F.lit(100)).cast(EUR).alias("share_eur")
+        "booking_id",
+        "ticket_id",
+        member,
+        (share_cents.cast("decimal(38,0)") / F.lit(100)).cast(EUR).alias("share_eur"),
+        *keep,
     )
 
 
@@ -212,3 +221,38 @@ def travel_mode_monthly_volume(report_tickets: DataFrame, slinks: DataFrame, mod
         F.count_distinct("ticket_id").alias("tickets"),
         F.count_distinct("segment_id").alias("segments"),
     )
+
+
+def currency_exposure_monthly(report_tickets: DataFrame) -> DataFrame:
+    """Per creation month and upper-cased ticket currency: volume, original and EUR amounts.
+
+    ``default_rate_tickets`` counts the tickets converted at the default rate
+    of 1, whose EUR amount is really an amount in the original currency.
+    """
+    return report_tickets.groupBy("year_month_id", F.upper(F.col("ticket_currency")).alias("currency")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum("ticket_price").cast("decimal(38,9)").alias("original_amount"),
+        _revenue().alias("revenue_eur"),
+        F.count_if(~F.col("rate_found")).alias("default_rate_tickets"),
+    )
+
+
+def carrier_monthly_revenue(report_tickets_with_members: DataFrame, segment_entries: DataFrame) -> DataFrame:
+    """EUR revenue per creation month and master carrier, from tickets' even segment shares.
+
+    Each calendar ticket's EUR price is split over its distinct segments, so
+    a ticket adds its price exactly once across carriers. The master carrier
+    of a segment id is its greatest carrier name; segments without a
+    booking-level entry form the NULL carrier.
+    """
+    shares = revenue_shares(report_tickets_with_members, "segment_id", keep=("ticket_position", "year_month_id"))
+    carriers = (
+        segment_entries.where(F.col("segment_id").isNotNull())
+        .groupBy("segment_id")
+        .agg(F.max("carrier_name").alias("carrier_name"))
+    )
+    shares = shares.join(carriers, "segment_id", "left")
+    return shares.groupBy("year_month_id", "carrier_name").agg(
+        F.count_distinct("booking_id", "ticket_position").alias("tickets"),
+        F.sum("share_eur").cast("decimal(38,2)").alias("revenue_eur"),
+    )

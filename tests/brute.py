@@ -717,6 +717,53 @@ class FullModel(Model):
             out.append((ym, m, mu, sd, z, bool(z is not None and z > 3)))
         return out
 
+    def currency_exposure_monthly(self):
+        acc = {}
+        for t in self.report_tickets():
+            key = (t["year_month_id"], t["ticket_currency"].upper() if t["ticket_currency"] is not None else None)
+            a = acc.setdefault(key, [0, None, None, 0])
+            a[0] += 1
+            if t["ticket_price"] is not None:
+                a[1] = (a[1] or Decimal(0)) + t["ticket_price"]
+            if t["ticket_price_eur"] is not None:
+                a[2] = (a[2] or Decimal(0)) + t["ticket_price_eur"]
+            a[3] += 0 if t["rate_found"] else 1
+        return [(k[0], k[1], a[0], a[1], a[2], a[3]) for k, a in acc.items()]
+
+    def carrier_monthly_revenue(self):
+        seen = defaultdict(list)
+        for _bid, _up, doc in self.docs:
+            for s in arr(get(doc, "segments")):
+                sid = text(get(s, "segmentid"))
+                if sid is not None:
+                    seen[sid].append(text(get(s, "carriername")))
+        carriers = {sid: max((c for c in cs if c is not None), default=None) for sid, cs in seen.items()}
+        acc = {}
+        for bid, up, doc in self.docs:
+            created = ts(get(doc, "createdAt"))
+            cday = created.date() if created else None
+            if cday is None or not (CAL_FIRST <= cday <= CAL_LAST):
+                continue
+            for pos, t in enumerate(arr(get(doc, "tickets"))):
+                cur = text(get(t, "bookingCurrency"))
+                p = price(get(t, "bookingPrice"))
+                if p is None:
+                    continue
+                rates = self.rates.get((cday, cur.upper()), []) if cur is not None else []
+                for rate in (rates or [Decimal(1)]):
+                    eur = round2(p * rate)
+                    members = sorted({text(get(e, "segmentid")) for e in arr(get(t, "segments"))} - {None})
+                    if not members:
+                        continue
+                    cents = int(eur * 100)
+                    base, extra = divmod(cents, len(members))
+                    for i, m in enumerate(members):
+                        key = (cday.year * 100 + cday.month, carriers.get(m))
+                        a = acc.setdefault(key, [set(), Decimal(0)])
+                        a[0].add((bid, pos))
+                        a[1] += Decimal(base + (1 if i < extra else 0)) / 100
+        return [(k[0], k[1], len(a[0]), a[1]) for k, a in acc.items()]
+
     def booking_state_as_of(self):
         t = dt.datetime(2024, 6, 30, 23, 59, 59)
         out = []

@@ -61,6 +61,8 @@ CASES = [
     ("travel_mode_monthly_volume", reports.travel_mode_monthly_volume, lambda m: m.travel_mode_monthly_volume()),
     ("price_spike_excluding_disruptions", reports.price_spike_excluding_disruptions,
      lambda m: m.price_spike_excluding_disruptions()),
+    ("currency_exposure_monthly", reports.currency_exposure_monthly, lambda m: m.currency_exposure_monthly()),
+    ("carrier_monthly_revenue", reports.carrier_monthly_revenue, lambda m: m.carrier_monthly_revenue()),
     ("booking_state_as_of", tables.booking_state_as_of, lambda m: m.booking_state_as_of()),
 ]
 
