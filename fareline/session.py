@@ -21,9 +21,16 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fareline") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fareline",
+                  local_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    On a local master every task runs inside the driver JVM; ``local_memory``
+    sizes its heap when given. On a cluster the deployment sizes it.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local") and local_memory:
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
