@@ -56,20 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach. Only
     when it is unset on a local master is a private folder created, as tests do.
     """
-    sc = spark.sparkContext
-    value = sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session exposes only its conf
+    value = sc.getConf().get("spark.checkpoint.dir", None) if sc is not None else None
     if not value:
         try:
             value = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             value = None
-    if not value:
+    if not value and sc is not None:
         value = sc.getCheckpointDir()
     if value:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(value)
         return value
-    if not (sc.master or "").startswith("local"):
+    if sc is None or not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     value = tempfile.mkdtemp(prefix="fareline-checkpoints-")
     sc.setCheckpointDir(value)
