@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import brute
 from conftest import data_dir
 from fareline.jobs.context import BookingData
 from fareline.operators import documents
@@ -110,3 +111,35 @@ def test_streamed_latest_bookings_equal_the_batch_result(spark):
     got = store.read_keyed(spark, table, BOOKING_EXPORTS)
     want = documents.current_bookings(exports).select("bookingid", "raw_json", "uploaded_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upload_volume_survives_a_restart_with_new_files(spark):
+    folder = data_dir("odd")
+    exports = BookingData(spark, folder).exports
+    first, second = exports.randomSplit([0.6, 0.4], seed=11)
+    landing = fresh("landing")
+    first.coalesce(2).write.parquet(os.path.join(landing, "a"))
+    pairs, daily, checkpoint = fresh("pairs"), fresh("daily"), fresh("ckpt")
+    source = os.path.join(landing, "*")
+    feeds.stream_upload_volume(spark, source, pairs, daily, checkpoint, max_files_per_trigger=1, buckets=8)
+    second.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    feeds.stream_upload_volume(spark, source, pairs, daily, checkpoint, max_files_per_trigger=1, buckets=8)
+    feeds.stream_upload_volume(spark, source, pairs, daily, checkpoint, max_files_per_trigger=1, buckets=8)
+    got = [tuple(r) for r in store.read_keyed(spark, daily, feeds.DAILY_VOLUME_SCHEMA).collect()]
+    assert brute.canon(got) == brute.canon(brute.upload_volume(brute.read(folder, "booking_exports")))
+
+
+def test_cancellation_status_survives_a_restart_with_new_files(spark):
+    folder = data_dir("odd")
+    data = BookingData(spark, folder)
+    first, second = data.cancellations.randomSplit([0.5, 0.5], seed=5)
+    landing = fresh("landing")
+    first.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    table, checkpoint = fresh("status"), fresh("ckpt")
+    source = os.path.join(landing, "*")
+    feeds.stream_cancellation_status(spark, source, data.exports, table, checkpoint, buckets=8)
+    second.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    feeds.stream_cancellation_status(spark, source, data.exports, table, checkpoint, buckets=8)
+    got = [tuple(r) for r in store.read_keyed(spark, table, feeds.CANCELLATION_STATUS_SCHEMA).collect()]
+    want = brute.cancellation_status(brute.read(folder, "cancellations"), brute.read(folder, "booking_exports"))
+    assert brute.canon(got) == brute.canon(want)
