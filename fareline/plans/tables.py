@@ -32,6 +32,16 @@ class SchemaDriftError(RuntimeError):
         super().__init__(f"schema drift: {drift}")
 
 
+def publish(df: DataFrame, target: str, kind: str = "table") -> None:
+    """Expose a model as a temporary view (``kind="view"``) or replace a whole table at ``target``."""
+    if kind == "view":
+        df.createOrReplaceTempView(target)
+    elif kind == "table":
+        full_refresh(df, target)
+    else:
+        raise ValueError(f"unknown publication kind: {kind}")
+
+
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path``: no row of an earlier run survives."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

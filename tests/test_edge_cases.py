@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 
 from fareline.operators import analysis, anomalies, approx, documents, history, pricing, quality, reporting, star
+from fareline.plans import tables as plan_tables
 from fareline.schemas import BOOKING_EXPORTS, FX_RATES
 
 UPLOAD = dt.datetime(2024, 3, 5, 12, 0, 0)
@@ -298,3 +299,20 @@ def test_volume_model_flags_strike_days_and_not_ordinary_ones(spark):
     ordinary = [r for r in judged if r.day not in strikes]
     assert sum(r.is_anomaly for r in disrupted) >= 0.7 * len(disrupted)
     assert sum(r.is_anomaly for r in ordinary) <= 0.02 * len(ordinary)
+
+
+def test_publish_as_view_or_table(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    plan_tables.publish(df, "fareline_test_view", kind="view")
+    assert spark.table("fareline_test_view").count() == 1
+    plan_tables.publish(df, str(tmp_path / "t"), kind="table")
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1
+
+
+def test_monthly_ratios_are_null_on_zero(spark):
+    metrics = spark.createDataFrame([(202401, 4), (202402, 0)], "year_month_id long, total_bookings long")
+    passengers = spark.createDataFrame([(202401, 2)], "year_month_id long, unique_passengers long")
+    segments = spark.createDataFrame([(202401, 6), (202402, 3)], "year_month_id long, unique_segments long")
+    got = {r.year_month_id: r for r in reporting.monthly_ratios(metrics, passengers, segments).collect()}
+    assert (got[202401].avg_bookings_per_passenger, got[202401].avg_segments_per_booking) == (2.0, 1.5)
+    assert (got[202402].avg_bookings_per_passenger, got[202402].avg_segments_per_booking) == (None, None)
