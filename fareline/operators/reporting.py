@@ -169,14 +169,17 @@ def monthly_adult_price(tickets: DataFrame, plinks: DataFrame, master: DataFrame
     )
 
 
+def _ratio_columns() -> list:
+    return [
+        money.ratio(F.col("total_bookings"), F.col("unique_passengers")).alias("avg_bookings_per_passenger"),
+        money.ratio(F.col("unique_segments"), F.col("total_bookings")).alias("avg_segments_per_booking"),
+    ]
+
+
 def monthly_ratios(metrics: DataFrame, passengers: DataFrame, segments: DataFrame) -> DataFrame:
     """Bookings per unique passenger and unique segments per booking, per month (NULL on zero)."""
     joined = metrics.join(passengers, "year_month_id", "left").join(segments, "year_month_id", "left")
-    return joined.select(
-        "year_month_id",
-        money.ratio(F.col("total_bookings"), F.col("unique_passengers")).alias("avg_bookings_per_passenger"),
-        money.ratio(F.col("unique_segments"), F.col("total_bookings")).alias("avg_segments_per_booking"),
-    )
+    return joined.select("year_month_id", *_ratio_columns())
 
 
 SUMMARY_COLUMNS = [
@@ -218,7 +221,6 @@ def monthly_summary(tickets: DataFrame, ticket_passengers: DataFrame, ticket_seg
         .join(segments, "year_month_id", "left")
         .join(adult, "year_month_id", "left")
     )
-    # Same definitions as monthly_ratios, computed on the joined row.
     return joined.select(
         "year_month_id",
         "total_bookings",
@@ -233,7 +235,6 @@ def monthly_summary(tickets: DataFrame, ticket_passengers: DataFrame, ticket_seg
         F.col("total_revenue_eur").alias("total_ticket_revenue_eur"),
         F.col("unique_passengers").cast("long").alias("unique_passengers"),
         F.col("unique_segments").cast("long").alias("unique_segments"),
-        money.ratio(F.col("total_bookings"), F.col("unique_passengers")).alias("avg_bookings_per_passenger"),
-        money.ratio(F.col("unique_segments"), F.col("total_bookings")).alias("avg_segments_per_booking"),
+        *_ratio_columns(),
         "avg_adult_ticket_price_eur",
     )
