@@ -13,11 +13,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from fareline.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="fareline-tests")

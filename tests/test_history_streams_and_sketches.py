@@ -8,7 +8,7 @@ import math
 import pytest
 
 import brute
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import reports, streams, tables
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 import brute
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import checks, models, reports, tables
 
 CASES = [

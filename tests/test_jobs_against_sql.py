@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import brute
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import checks, models, oracle, reports, tables
 
 TABLES = ["booking_exports", "fx_rates", "booking_history", "cancellations", "disruption_days"]

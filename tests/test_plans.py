@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import checks, models, reports
 from fareline.jobs.context import BookingData
 from fareline.operators import documents

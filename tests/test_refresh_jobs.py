@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import brute
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import tables
 
 CUTOFF = dt.datetime(2025, 12, 16)

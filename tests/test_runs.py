@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs import checks, models, runs
 from fareline.jobs.context import BookingData
 from fareline.plans import audit, daily_run

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from tablesets import data_dir
 from fareline.jobs.context import BookingData
 from fareline.operators import documents
 from fareline.plans import audit
