@@ -117,6 +117,20 @@ def staged(docs: DataFrame) -> DataFrame:
     return docs.select(*STAGED)
 
 
+def explode_entries(df: DataFrame, array_col: str, position: str, entry: str, *keep) -> DataFrame:
+    """One row per element of ``array_col`` with its position; empty, NULL or missing lists give none.
+
+    The outer form of the generator is used and its placeholder row (NULL
+    position) dropped afterwards: for a plain ``explode`` the optimizer adds a
+    ``size(list) > 0`` filter and pushes it below the projection that builds the
+    list, which would build every list twice.
+    """
+    return (
+        df.select(*keep, F.posexplode_outer(array_col).alias(position, entry))
+        .where(F.col(position).isNotNull())
+    )
+
+
 def flatten_bookings(docs: DataFrame) -> DataFrame:
     """One typed header per document; unreadable documents give NULL fields."""
     return docs.select("booking_id", *HEADER, F.col("uploaded_at").alias("uploaded_at_timestamp"))
@@ -124,7 +138,7 @@ def flatten_bookings(docs: DataFrame) -> DataFrame:
 
 def flatten_passengers(docs: DataFrame) -> DataFrame:
     """One row per element of the booking-level ``passengers`` list."""
-    return docs.select("booking_id", "uploaded_at", F.explode("passengers").alias("p")).select(
+    return explode_entries(docs, "passengers", "_position", "p", "booking_id", "uploaded_at").select(
         "booking_id",
         F.col("p.passenger_id").alias("passenger_id"),
         F.col("p.passenger_type").alias("passenger_type"),
@@ -134,7 +148,7 @@ def flatten_passengers(docs: DataFrame) -> DataFrame:
 
 def booking_segment_entries(docs: DataFrame) -> DataFrame:
     """Booking-level ``segments`` entries with their raw time texts."""
-    return docs.select("booking_id", "uploaded_at", F.explode("segments").alias("s")).select(
+    return explode_entries(docs, "segments", "_position", "s", "booking_id", "uploaded_at").select(
         "booking_id",
         F.col("s.segment_id").alias("segment_id"),
         F.col("s.carrier_name").alias("carrier_name"),
@@ -160,7 +174,7 @@ def flatten_segments(docs: DataFrame) -> DataFrame:
 
 def ticket_elements(docs: DataFrame, *extra) -> DataFrame:
     """``booking_id, uploaded_at, ticket_position, t`` for each ``tickets`` entry (``t`` is the typed struct)."""
-    return docs.select("booking_id", "uploaded_at", *extra, F.posexplode("tickets").alias("ticket_position", "t"))
+    return explode_entries(docs, "tickets", "ticket_position", "t", "booking_id", "uploaded_at", *extra)
 
 
 def ticket_columns() -> list[Column]:
@@ -183,10 +197,11 @@ def flatten_tickets(docs: DataFrame) -> DataFrame:
 
 
 def _ticket_links(docs: DataFrame, ids: str, name: str) -> DataFrame:
-    return (
-        ticket_elements(docs)
-        .select("booking_id", "uploaded_at", F.col("t.ticket_id").alias("ticket_id"), F.explode(f"t.{ids}").alias(name))
-        .select("booking_id", "ticket_id", name, F.col("uploaded_at").alias("uploaded_at_timestamp"))
+    tickets = ticket_elements(docs).select(
+        "booking_id", "uploaded_at", F.col("t.ticket_id").alias("ticket_id"), F.col(f"t.{ids}").alias("_ids")
+    )
+    return explode_entries(tickets, "_ids", "_position", name, "booking_id", "ticket_id", "uploaded_at").select(
+        "booking_id", "ticket_id", name, F.col("uploaded_at").alias("uploaded_at_timestamp")
     )
 
 
