@@ -71,11 +71,6 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def is_array(value: Column) -> Column:
-    """TRUE when the variant is a JSON array."""
-    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
-
-
 def is_present(value: Column) -> Column:
     """TRUE when a looked-up field exists and is not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -103,19 +103,6 @@ def segment_dimension(master: DataFrame) -> DataFrame:
     return master.select("segment_id", "carrier_name", "travel_mode", "earliest_departure_time")
 
 
-FACT_COLUMNS = [
-    "ticket_id",
-    "booking_id",
-    "uploaded_at_date",
-    "ticket_issue_date_id",
-    "ticket_price_eur",
-    "ticket_price_original",
-    "eur_rate",
-    "ticket_currency",
-    "uploaded_at_timestamp",
-]
-
-
 def ticket_fact(priced: DataFrame) -> DataFrame:
     """The published fact: priced tickets with the original price renamed."""
     return priced.select(

@@ -36,7 +36,6 @@ class Warehouse:
 # Tables laid out by upload date and clustered by booking.
 PARTITIONED = {"tickets": "uploaded_at_date", "priced_tickets": "uploaded_at_date", "fact_ticket_transaction": "uploaded_at_date"}
 
-STAGING = ["bookings", "passengers", "segments", "tickets", "ticket_passengers", "ticket_segments"]
 MARTS = [
     "dim_date",
     "dim_booking",
