@@ -12,7 +12,10 @@ from decimal import Decimal
 import pytest
 
 from fareline.operators import analysis, anomalies, approx, documents, history, pricing, quality, reporting, star
+from fareline.__main__ import available_jobs, main
+from fareline.jobs import models
 from fareline.plans import tables as plan_tables
+from tablesets import data_dir
 from fareline.schemas import BOOKING_EXPORTS, FX_RATES
 
 UPLOAD = dt.datetime(2024, 3, 5, 12, 0, 0)
@@ -316,3 +319,10 @@ def test_monthly_ratios_are_null_on_zero(spark):
     got = {r.year_month_id: r for r in reporting.monthly_ratios(metrics, passengers, segments).collect()}
     assert (got[202401].avg_bookings_per_passenger, got[202401].avg_segments_per_booking) == (2.0, 1.5)
     assert (got[202402].avg_bookings_per_passenger, got[202402].avg_segments_per_booking) == (None, None)
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, tmp_path):
+    assert "monthly_ticket_summary" in available_jobs() and "streaming_latest_bookings" in available_jobs()
+    out = str(tmp_path / "summary")
+    assert main(["monthly_ticket_summary", data_dir("sf0.001"), "--output", out, "--master", "local[2]"]) == 0
+    assert spark.read.parquet(out).count() == models.monthly_ticket_summary(spark, data_dir("sf0.001")).count()
