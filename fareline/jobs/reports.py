@@ -113,3 +113,8 @@ def monthly_booking_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and EUR revenue per creation month (the base of the year-over-year view)."""
     return analysis.monthly_bookings_revenue(BookingData(spark, folder).report_tickets)
 
+
+
+def booking_lead_time_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from booking creation to the first departure, per creation month."""
+    return analysis.booking_lead_time_monthly(BookingData(spark, folder, shared=True).docs)

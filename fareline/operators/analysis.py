@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import json_fields as J
 from fareline.functions import money
-from fareline.operators import reporting
+from fareline.operators import documents, reporting, star
 from fareline.schemas import EUR, EUR_SUM, MEAN
 
 PIVOT_TYPES = ["adult", "child", "infant"]
@@ -256,3 +256,33 @@ def carrier_monthly_revenue(report_tickets_with_members: DataFrame, segment_entr
         F.count_distinct("booking_id", "ticket_position").alias("tickets"),
         F.sum("share_eur").cast("decimal(38,2)").alias("revenue_eur"),
     )
+
+
+def booking_lead_time_monthly(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from booking creation to the earliest booking-level departure, per creation month.
+
+    Only bookings created inside the calendar with at least one departure time
+    that is valid text count; invalid times are left out here rather than
+    failing the report. A departure before creation gives a negative lead.
+    The median is a quantile sketch (rank error at most n / ``accuracy``).
+    """
+    first_departure = (
+        documents.booking_segment_entries(docs)
+        .select("booking_id", J.lenient_timestamp(F.col("departure_text")).alias("departure"))
+        .groupBy("booking_id")
+        .agg(F.min("departure").alias("first_departure"))
+    )
+    created = docs.select("booking_id", F.to_date("created_at_timestamp").alias("created_date")).where(
+        star.in_calendar(F.col("created_date"))
+    )
+    leads = created.join(first_departure, "booking_id").where(F.col("first_departure").isNotNull()).select(
+        J.month_key(F.col("created_date")).alias("year_month_id"),
+        F.datediff(F.to_date("first_departure"), F.col("created_date")).alias("lead_days"),
+    )
+    return leads.groupBy("year_month_id").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg(F.col("lead_days").cast("double")).alias("avg_lead_days"),
+        F.min("lead_days").cast("long").alias("min_lead_days"),
+        F.max("lead_days").cast("long").alias("max_lead_days"),
+        F.percentile_approx("lead_days", 0.5, accuracy).cast("long").alias("p50_lead_days"),
+    )

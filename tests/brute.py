@@ -764,6 +764,18 @@ class FullModel(Model):
                         a[1] += Decimal(base + (1 if i < extra else 0)) / 100
         return [(k[0], k[1], len(a[0]), a[1]) for k, a in acc.items()]
 
+    def booking_lead_time_monthly(self):
+        acc = defaultdict(list)
+        for bid, up, doc in self.docs:
+            created = ts(get(doc, "createdAt"))
+            if created is None or not (CAL_FIRST <= created.date() <= CAL_LAST):
+                continue
+            deps = [ts(get(s, "departuredatetime")) for s in arr(get(doc, "segments"))]
+            deps = [d for d in deps if d is not None]
+            if deps:
+                acc[created.year * 100 + created.month].append((min(deps).date() - created.date()).days)
+        return {ym: sorted(v) for ym, v in acc.items()}
+
     def booking_state_as_of(self):
         t = dt.datetime(2024, 6, 30, 23, 59, 59)
         out = []

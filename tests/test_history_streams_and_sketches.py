@@ -89,3 +89,16 @@ def test_heavy_hitters_report_large_and_skip_small_partners(spark, folder):
     got = {r.partner_id: r.share_approx for r in reports.approx_partner_heavy_hitters(spark, folder).collect()}
     assert {p for p, s in shares.items() if s >= 0.02} <= set(got)
     assert all(shares[p] >= 0.01 and abs(got[p] - shares[p]) <= 0.005 for p in got)
+
+
+def test_booking_lead_time_matches_exact_values(spark, folder):
+    leads = brute.FullModel(folder).booking_lead_time_monthly()
+    got = {r.year_month_id: r for r in reports.booking_lead_time_monthly(spark, folder).collect()}
+    assert set(got) == set(leads)
+    for ym, values in leads.items():
+        row = got[ym]
+        assert (row.bookings, row.min_lead_days, row.max_lead_days) == (len(values), values[0], values[-1])
+        assert row.avg_lead_days == pytest.approx(sum(values) / len(values))
+        target = math.ceil(0.5 * len(values))
+        ranks = [i + 1 for i, v in enumerate(values) if v == row.p50_lead_days]
+        assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(values))
