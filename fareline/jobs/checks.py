@@ -28,13 +28,13 @@ def tickets_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_ticket_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket-segment links whose segment is listed by no current booking."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'segments'))
     return quality.orphan_links(data.ticket_segments, "segment_id", anomalies.segment_entries(data.docs))
 
 
 def orphan_ticket_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket-passenger links whose passenger is listed by no current booking."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'passengers'))
     return quality.orphan_links(data.ticket_passengers, "passenger_id", data.passengers)
 
 
@@ -45,7 +45,7 @@ def duplicate_bridge_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def bookings_without_passenger(spark: SparkSession, folder: str) -> DataFrame:
     """Current bookings with no ticketed passenger."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets',))
     return quality.bookings_without_passenger(data.docs, data.tickets, data.ticket_passengers)
 
 

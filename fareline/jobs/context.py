@@ -25,14 +25,17 @@ class BookingData:
     the documents are read as UTC whatever the session had before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None, shared: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, exports: DataFrame | None = None,
+                 shared: bool | tuple[str, ...] = False):
         """``shared``: the job reads the parsed documents along several plan branches.
 
         Then the deduplicated documents are parsed and staged once, and their
         typed columns (without the VARIANT) are cut from the lineage with
         ``checkpoint()`` into the shared checkpoint folder; every branch reads
         them back instead of re-reading and re-parsing the raw JSON, and a lost
-        executor does not force the parse to be redone.
+        executor does not force the parse to be redone. A tuple names the
+        staged lists the job reads (``tickets``, ``passengers``, ``segments``);
+        only those, with the header fields, are stored.
         """
         apply_settings(spark)
         self.spark = spark
@@ -73,7 +76,8 @@ class BookingData:
         docs = documents.current_documents(self.exports)
         if self.shared:
             checkpoint_root(self.spark)
-            docs = documents.staged(docs).checkpoint(eager=True)
+            lists = documents.LISTS if self.shared is True else tuple(self.shared)
+            docs = documents.staged(docs, lists).checkpoint(eager=True)
         return docs
 
     @cached_property

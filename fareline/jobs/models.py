@@ -95,18 +95,18 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per booking and creation month: revenue, tickets and distinct passengers."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets',))
     return reporting.booking_month_rollup(data.report_tickets, data.passenger_links)
 
 
 def monthly_price_by_passenger_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean EUR ticket price per month and master passenger type."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'passengers'))
     return reporting.monthly_price_by_passenger_type(data.report_tickets, data.passenger_links, data.master_passengers)
 
 
 def monthly_ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly KPI report by booking creation month."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'passengers'))
     return reporting.monthly_summary(data.report_tickets, data.ticket_passengers, data.ticket_segments, data.master_passengers)
 

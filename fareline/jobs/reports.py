@@ -15,7 +15,7 @@ def top_partners_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly bookings and revenue against the same month a year earlier."""
-    return analysis.year_over_year_monthly(BookingData(spark, folder, shared=True).report_tickets)
+    return analysis.year_over_year_monthly(BookingData(spark, folder, shared=('tickets',)).report_tickets)
 
 
 def price_spike_excluding_disruptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def price_spike_excluding_disruptions(spark: SparkSession, folder: str) -> DataF
 
 def revenue_per_passenger(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per distinct ticketed passenger."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets',))
     return analysis.revenue_per_passenger(data.report_tickets, data.passenger_links)
 
 
@@ -38,7 +38,7 @@ def cancellation_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def passenger_type_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Mean EUR price per month with one column per passenger type."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'passengers'))
     return analysis.passenger_type_price_pivot(data.report_tickets, data.passenger_links, data.master_passengers)
 
 
@@ -66,7 +66,7 @@ def currency_exposure_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """EUR revenue per creation month and master carrier through even segment shares."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'segments'))
     tickets = reporting.report_tickets(_priced_with_members(data, "segment_ids"))
     return analysis.carrier_monthly_revenue(tickets, anomalies.segment_entries(data.docs))
 
@@ -83,14 +83,14 @@ def tickets_on_default_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_mode_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Ticketed volume per creation month and master travel mode."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets', 'segments'))
     modes = analysis.segment_modes(anomalies.segment_entries(data.docs))
     return analysis.travel_mode_monthly_volume(data.report_tickets, data.segment_links, modes)
 
 
 def approx_unique_passengers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct ticketed passengers per creation month."""
-    data = BookingData(spark, folder, shared=True)
+    data = BookingData(spark, folder, shared=('tickets',))
     return approx.approx_unique_passengers_monthly(data.report_tickets, data.passenger_links)
 
 
@@ -106,7 +106,7 @@ def approx_partner_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_volume_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     """Expected daily ticket volume from calendar patterns, and days far below it."""
-    return approx.daily_volume_baseline(BookingData(spark, folder, shared=True).priced)
+    return approx.daily_volume_baseline(BookingData(spark, folder, shared=('tickets',)).priced)
 
 
 def monthly_booking_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,4 +117,4 @@ def monthly_booking_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_lead_time_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Days from booking creation to the first departure, per creation month."""
-    return analysis.booking_lead_time_monthly(BookingData(spark, folder, shared=True).docs)
+    return analysis.booking_lead_time_monthly(BookingData(spark, folder, shared=('segments',)).docs)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fareline.functions import json_fields as J
 
 HEADER = ["created_at_timestamp", "updated_at_timestamp", "user_selected_currency", "partner_id"]
-STAGED = ["booking_id", "uploaded_at", *HEADER, "passengers", "segments", "tickets"]
+LISTS = ("passengers", "segments", "tickets")
 
 
 def _latest_upload():
@@ -112,9 +112,12 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     return parsed.select("booking_id", "uploaded_at", "doc", *staged_columns(F.col("doc")))
 
 
-def staged(docs: DataFrame) -> DataFrame:
-    """Only the typed columns, without the VARIANT document (the compact form to store)."""
-    return docs.select(*STAGED)
+def staged(docs: DataFrame, lists: tuple[str, ...] = LISTS) -> DataFrame:
+    """Only the typed columns, without the VARIANT document (the compact form to store).
+
+    ``lists`` keeps just the named entry lists, for jobs that read only some.
+    """
+    return docs.select("booking_id", "uploaded_at", *HEADER, *[name for name in LISTS if name in lists])
 
 
 def explode_entries(df: DataFrame, array_col: str, position: str, entry: str, *keep) -> DataFrame:
