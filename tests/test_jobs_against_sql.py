@@ -9,11 +9,11 @@ import pytest
 
 import brute
 from tablesets import data_dir
-from fareline.jobs import checks, models, oracle, reports, tables
+from fareline.jobs import checks, models, oracle, reports, streams, tables
 
 TABLES = ["booking_exports", "fx_rates", "booking_history", "cancellations", "disruption_days"]
 JOBS = {}
-for module in (models, checks, reports, tables):
+for module in (models, checks, reports, tables, streams):
     JOBS.update({name: getattr(module, name) for name in dir(module) if callable(getattr(module, name))})
 SQL = oracle.all_sql()
 
