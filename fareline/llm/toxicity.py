@@ -28,6 +28,7 @@ from fareline.llm.sampling import labelled_sample
 
 WORD = re.compile(r"\w+")
 WINDOW_WORDS = 16
+STEM = 4  # letters by which the forms of a word are counted together
 LEVEL = 9
 DECISION = 0.7
 
@@ -51,8 +52,12 @@ def train(toxic: list[str], ordinary: list[str], ordinary_bytes: int = 20_000, t
     bad, common = typical_words(toxic), typical_words(ordinary)
     ratio = len(toxic) / max(len(ordinary), 1)
     least = max(3, 0.006 * len(toxic))
-    chosen = [(n, w) for w, n in bad.items() if n >= least and n >= 10 * ratio * (common[w] + 1)]
-    words = " ".join(w for _, w in sorted(chosen))
+    stems, common_stems = Counter(), Counter()
+    for words, counts in ((bad, stems), (common, common_stems)):
+        for word, n in words.items():
+            counts[word[:STEM]] += n
+    telling = {stem for stem, n in stems.items() if len(stem) == STEM and n >= least and n >= 10 * ratio * (common_stems[stem] + 1)}
+    words = " ".join(word for _, word in sorted((n, word) for word, n in bad.items() if word[:STEM] in telling))
     background = " ".join(w for w, _ in sorted(common.items(), key=lambda x: (x[1], x[0]))[-6000:])
     background = f" {background} ".encode()[-ordinary_bytes:]
     return (f" {words} ".encode()[-toxic_bytes:] if words else b"") + background, background
@@ -68,8 +73,8 @@ class Distances:
             known.precompute_compress(level=LEVEL)
             self.compress.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=known).compress)
 
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """The largest saving of a window, the mean of the three largest, and the text's length on a log scale."""
+    def features(self, text: str | None) -> tuple[float, ...]:
+        """The largest saving of a window, the mean of the three largest, all savings and the text's length on a log scale."""
         words = (text or "").lower().split()
         toxic, ordinary = self.compress
         savings = [0, 0, 0]
@@ -77,7 +82,8 @@ class Distances:
             window = f" {' '.join(words[start : start + WINDOW_WORDS])} ".encode("utf-8", "replace")
             savings.append(len(ordinary(window)) - len(toxic(window)))
         savings.sort(reverse=True)
-        return min(savings[0], 12), min(sum(savings[:3]) / 3, 12), float(np.log1p(len(words)))
+        total = sum(saving for saving in savings if saving > 1)
+        return min(savings[0], 12), min(sum(savings[:3]) / 3, 12), float(np.log1p(total)), float(np.log1p(len(words)))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> DataFrame:
@@ -96,17 +102,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Dat
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         distances = Distances(contents)
         for rows in batches:
-            found = np.array([distances.features(text) for text in rows["text"]], float).reshape(-1, 3)
-            yield pd.DataFrame({"label": rows["label"], **{f"f{k}": found[:, k] for k in range(3)}})
+            found = np.array([distances.features(text) for text in rows["text"]], float).reshape(-1, 4)
+            yield pd.DataFrame({"label": rows["label"], **{f"f{k}": found[:, k] for k in range(4)}})
 
-    known = half.where("half").mapInPandas(measure, "label int, f0 double, f1 double, f2 double").toPandas()
+    known = half.where("half").mapInPandas(measure, "label int, f0 double, f1 double, f2 double, f3 double").toPandas()
     known = known.sort_values(list(known.columns)).to_numpy(float)
     weights = fit_logistic(known[:, 1:], known[:, 0]) if len(known) and known[:, 0].any() and contents[0] != contents[1] else None
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         distances = Distances(contents)
         for rows in batches:
-            found = np.array([distances.features(text) for text in rows["text"]], float).reshape(-1, 3)
+            found = np.array([distances.features(text) for text in rows["text"]], float).reshape(-1, 4)
             scores = np.zeros(len(rows)) if weights is None else sigmoid(found @ weights[1:] + weights[0])
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": scores, "predicted": (scores >= DECISION).astype(int)})
 
