@@ -31,8 +31,8 @@ CELL_ROWS, CELL_QUERIES = 8192, 2048
 def nearest_in_sample(x: np.ndarray, k: int) -> np.ndarray:
     """The indices of the ``k`` nearest other rows of each row."""
     found = []
-    for start in range(0, len(x), 1024):
-        scores = x[start : start + 1024] @ x.T
+    for start in range(0, len(x), 256):
+        scores = x[start : start + 256] @ x.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
@@ -100,7 +100,7 @@ def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFra
     return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, sample_rows: int = 8192, part_rows: int = 4000,
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, sample_rows: int = 4096, part_rows: int = 4000,
                        coverage: float = 0.985) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each query, nearest first.
 
