@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job or missing folder: {args.job}")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = jobs[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs.context import BookingData
-from fareline.operators import anomalies, quality
+from fareline.operators import anomalies, pricing, quality
 from fareline.plans import tables as plan_tables
 from fareline.session import work_dir
 
@@ -117,7 +117,7 @@ def segment_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arriving_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Per creation month: tickets uploaded more than seven days after creation."""
-    return anomalies.late_arriving_tickets(BookingData(spark, folder).priced)
+    return anomalies.late_arriving_tickets(pricing.ticket_rows_with_header(BookingData(spark, folder).docs))
 
 
 def price_spike_scores(spark: SparkSession, folder: str) -> DataFrame:

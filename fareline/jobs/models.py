@@ -8,10 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.plans.tables import full_refresh, read_table, write_clustered
+from fareline.session import work_dir
 from fareline.jobs.context import BookingData
 from fareline.operators import pricing, reporting, star
 
 
+def stored(spark: SparkSession, name: str, model: DataFrame, partition_col: str | None = None) -> DataFrame:
+    """Replace the whole table of a model, clustered by booking within ``partition_col`` if given, and read it back."""
+    path = work_dir(spark, name)
+    if partition_col:
+        write_clustered(model, path, partition_col, ["booking_id"])
+    else:
+        full_refresh(model, path)
+    return read_table(spark, path, model.schema)
+
+
 def current_raw_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest upload of each booking: the raw source every model reads."""
     return BookingData(spark, folder).current
@@ -54,12 +66,12 @@ def exchange_rate_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def master_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """The passenger dimension: one row per persistent passenger id."""
-    return star.passenger_dimension(BookingData(spark, folder).master_passengers)
+    return stored(spark, "master_passengers", star.passenger_dimension(BookingData(spark, folder).master_passengers))
 
 
 def master_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segment dimension: one row per persistent segment id."""
-    return star.segment_dimension(BookingData(spark, folder).master_segments)
+    return stored(spark, "master_segments", star.segment_dimension(BookingData(spark, folder).master_segments))
 
 
 def priced_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +87,7 @@ def booking_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket-grain fact table, built in full."""
-    return BookingData(spark, folder).fact
+    return stored(spark, "ticket_fact", BookingData(spark, folder).fact, "uploaded_at_date")
 
 
 def ticket_passenger_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,5 +120,6 @@ def monthly_price_by_passenger_type(spark: SparkSession, folder: str) -> DataFra
 def monthly_ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly KPI report by booking creation month."""
     data = BookingData(spark, folder, shared=('tickets', 'passengers'))
-    return reporting.monthly_summary(data.report_tickets, data.ticket_passengers, data.ticket_segments, data.master_passengers)
+    report = reporting.monthly_summary(data.report_tickets, data.ticket_passengers, data.ticket_segments, data.master_passengers)
+    return stored(spark, "monthly_ticket_summary", report)
 

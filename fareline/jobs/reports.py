@@ -106,7 +106,7 @@ def approx_partner_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_volume_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     """Expected daily ticket volume from calendar patterns, and days far below it."""
-    return approx.daily_volume_baseline(BookingData(spark, folder, shared=('tickets',)).priced)
+    return approx.daily_volume_baseline(pricing.ticket_rows_with_header(BookingData(spark, folder, shared=('tickets',)).docs))
 
 
 def monthly_booking_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,14 +43,13 @@ def approx_ticket_price_quantiles(report_tickets: DataFrame, accuracy: int = QUA
 def partner_heavy_hitters(docs: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Partners holding at least ``min_share`` of current bookings, with their share.
 
-    Counting per partner combines map-side, so the result costs one small
-    aggregate per partner; the total is a global count of the same scan. The
+    Counting per partner combines map-side, and the total is a sum of those
+    counts that yields a single row. The
     shares are exact, which is within any approximation allowance.
     """
     partner = F.col("partner_id")
     per_partner = docs.groupBy(partner).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    total = F.sum("n").over(everything)
+    total = per_partner.agg(F.sum("n")).scalar()
     shares = per_partner.select(partner, (F.col("n") / total).cast("double").alias("share_approx"))
     return shares.where(partner.isNotNull() & (F.col("share_approx") >= F.lit(min_share)))
 

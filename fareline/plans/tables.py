@@ -47,9 +47,12 @@ def full_refresh(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str], mode: str = "overwrite") -> None:
+def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str], only_touched: bool = False) -> None:
     """Write one folder per ``partition_col`` value, rows ordered by ``cluster_cols`` in each file.
 
+    The whole table is replaced, so that rows which moved to another partition
+    leave no copy behind; with ``only_touched`` the partitions without a new row stay.
+
     The rebalance hint shuffles by the partition column and lets adaptive
     execution split a busy date into several tasks and merge quiet dates, so
     files stay near the advisory size without a sampling pass; each task then
@@ -58,8 +61,8 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
     keys = [partition_col, *cluster_cols]
     laid_out = df.hint("rebalance", partition_col).sortWithinPartitions(*keys)
     (
-        laid_out.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        laid_out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
         .partitionBy(partition_col)
         .parquet(path)
     )
@@ -128,5 +131,5 @@ def refresh_recent_partitions(
         raise ValueError("as_of is required for an incremental run")
     since = as_of - dt.timedelta(days=lookback_days)
     recent = df.where(F.col(date_col) >= F.lit(since))
-    write_clustered(recent, path, date_col, cluster_cols, mode="overwrite")
+    write_clustered(recent, path, date_col, cluster_cols, only_touched=True)
     return recent

@@ -21,24 +21,33 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fareline",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "fareline",
                   local_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a local master every task runs inside the driver JVM; ``local_memory``
-    sizes its heap when given. On a cluster the deployment sizes it.
+    Without ``master`` and ``shuffle_partitions`` the session keeps those it was
+    submitted with; a local session without a partition count gets 8. On a local
+    master every task runs inside the driver JVM; ``local_memory`` sizes its heap
+    when given. On a cluster the deployment sizes it.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    if master.startswith("local") and local_memory:
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if local_memory:
         builder = builder.config("spark.driver.memory", local_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master.startswith("local"):
-        # On one machine, listing date folders on the driver beats a listing job.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     spark = builder.getOrCreate()
     apply_settings(spark)
+    submitted = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    if shuffle_partitions is None and local and not submitted.contains("spark.sql.shuffle.partitions"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if local:
+        # On one machine, listing date folders on the driver beats a listing job.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
