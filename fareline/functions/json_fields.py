@@ -27,9 +27,9 @@ from fareline.schemas import PRICE
 
 # Text form accepted for local date-times.
 DATETIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Text accepted as a price: optional sign, digits, at most one decimal point.
-NUMERAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMERAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -66,6 +66,11 @@ def text(doc: Column, path: str) -> Column:
     )
 
 
+def any_text(doc: Column, path: str) -> Column:
+    """Like ``text``, but an object or array gives its JSON text, so that a strict reader can reject it."""
+    return F.try_variant_get(doc, path, "string")
+
+
 def is_object(value: Column) -> Column:
     """TRUE when the variant is a JSON object."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

@@ -61,7 +61,7 @@ def ticket_volume_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def unexpected_category_values(spark: SparkSession, folder: str) -> DataFrame:
     """Passenger types and travel modes outside their accepted sets."""
-    data = BookingData(spark, folder)
+    data = BookingData(spark, folder, shared=("passengers", "segments"))
     return quality.unexpected_category_values(data.passengers, anomalies.segment_entries(data.docs))
 
 

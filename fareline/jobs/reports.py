@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.jobs.context import BookingData
 from fareline.operators import analysis, anomalies, approx, pricing, reporting
@@ -91,7 +92,7 @@ def travel_mode_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
 def approx_unique_passengers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct ticketed passengers per creation month."""
     data = BookingData(spark, folder, shared=('tickets',))
-    return approx.approx_unique_passengers_monthly(data.report_tickets, data.passenger_links)
+    return approx.approx_unique_passengers_monthly(data.report_tickets, data.ticket_passengers)
 
 
 def approx_ticket_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +119,24 @@ def monthly_booking_volume(spark: SparkSession, folder: str) -> DataFrame:
 def booking_lead_time_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Days from booking creation to the first departure, per creation month."""
     return analysis.booking_lead_time_monthly(BookingData(spark, folder, shared=('segments',)).docs)
+
+
+def booking_lead_time_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from booking creation to the first departure, per creation month and travel mode of that first segment."""
+    return analysis.booking_lead_time_by_mode(BookingData(spark, folder, shared=("segments",)).docs)
+
+
+def cancellation_rate_on_disrupted_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of bookings cancelled among those created on disrupted days, against those of other days."""
+    data = BookingData(spark, folder)
+    return analysis.cancellation_rate_on_disrupted_days(data.docs, data.cancellations, data.disruption_days)
+
+
+def report_restatement(spark: SparkSession, folder: str, cut_off: str = "2025-07-01 00:00:00") -> DataFrame:
+    """What uploads since ``cut_off`` (UTC) changed in the monthly report, per month and measure."""
+    def report(exports: DataFrame) -> DataFrame:
+        data = BookingData(spark, folder, exports, shared=("tickets", "passengers"))
+        return reporting.monthly_summary(data.report_tickets, data.ticket_passengers, data.ticket_segments, data.master_passengers)
+
+    exports = BookingData(spark, folder).exports
+    return analysis.restated_measures(report(exports.where(F.col("uploaded_at") < F.lit(cut_off).cast("timestamp"))), report(exports))

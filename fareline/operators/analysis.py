@@ -10,7 +10,7 @@ distinct days and left to the planner's size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import json_fields as J
@@ -286,3 +286,64 @@ def booking_lead_time_monthly(docs: DataFrame, accuracy: int = 10000) -> DataFra
         F.max("lead_days").cast("long").alias("max_lead_days"),
         F.percentile_approx("lead_days", 0.5, accuracy).cast("long").alias("p50_lead_days"),
     )
+
+
+def booking_lead_time_by_mode(docs: DataFrame, percents: tuple[int, ...] = (25, 50, 90)) -> DataFrame:
+    """Distribution of the days from creation to first departure, per creation month and master mode of the first segment.
+
+    Of segments that depart together the one with the least id is first, one
+    without an id last. The quantiles are exact: leads are whole days, so each
+    group is summed to one row per day before they are taken.
+    """
+    def departure(s: Column) -> Column:
+        time = J.strict_timestamp(s["departure_text"], "departuredatetime")
+        return F.struct(time.alias("time"), s["segment_id"].isNull().alias("unnamed"), s["segment_id"].alias("segment_id"))
+
+    readable = F.filter("segments", lambda s: J.require_datetime(s["arrival_text"], "arrivaldatetime"))
+    first = F.array_min(F.filter(F.transform(readable, departure), lambda s: s["time"].isNotNull()))
+    created = docs.select(F.to_date("created_at_timestamp").alias("created_date"), first.alias("first"))
+    created = created.where(star.in_calendar(F.col("created_date")) & F.col("first").isNotNull())
+    leads = created.select(
+        J.month_key(F.col("created_date")).alias("year_month_id"), F.col("first.segment_id").alias("segment_id"),
+        F.datediff(F.to_date("first.time"), F.col("created_date")).cast("long").alias("lead"),
+    ).groupBy("year_month_id", "segment_id", "lead").agg(F.count(F.lit(1)).alias("n"))
+    modes = segment_modes(documents.booking_segment_entries(docs))
+    leads = leads.join(modes, "segment_id", "left").groupBy("year_month_id", "travel_mode", "lead").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("year_month_id", "travel_mode")
+    leads = leads.withColumn("of", F.sum("n").over(group)).withColumn("reached", F.sum("n").over(group.orderBy("lead")))
+    return leads.groupBy("year_month_id", "travel_mode").agg(
+        F.sum("n").alias("bookings"),
+        (F.sum(F.col("lead") * F.col("n")) / F.sum("n")).alias("mean_days"),
+        F.min("lead").alias("min_days"),
+        *[F.min(F.when(F.col("reached") * 100 >= F.col("of") * q, F.col("lead"))).alias(f"p{q}_days") for q in percents],
+        F.max("lead").alias("max_days"),
+    )
+
+
+def cancellation_rate_on_disrupted_days(docs: DataFrame, cancellations: DataFrame, disruption_days: DataFrame) -> DataFrame:
+    """Ticketed bookings and cancelled ones per creation month, apart for disrupted and other creation days."""
+    created = docs.where(F.size("tickets") > 0).select("booking_id", F.to_date("created_at_timestamp").alias("created_date"))
+    days = disruption_days.select(F.col("day").alias("created_date")).distinct().withColumn("disrupted", F.lit(True))
+    notices = cancellations.select("booking_id").distinct().withColumn("cancelled", F.lit(True))
+    flagged = created.where(star.in_calendar(F.col("created_date"))).join(days, "created_date", "left").join(notices, "booking_id", "left")
+    disrupted, cancelled = (F.coalesce(name, F.lit(False)) for name in ("disrupted", "cancelled"))
+    counts = flagged.groupBy(J.month_key(F.col("created_date")).alias("year_month_id")).agg(
+        F.count_if(disrupted).alias("disrupted_bookings"), F.count_if(disrupted & cancelled).alias("disrupted_cancelled"),
+        F.count_if(~disrupted).alias("other_bookings"), F.count_if(~disrupted & cancelled).alias("other_cancelled"),
+    )
+    return counts.select("year_month_id", *[
+        column for kind in ("disrupted", "other") for column in (
+            f"{kind}_bookings", f"{kind}_cancelled", F.try_divide(f"{kind}_cancelled", f"{kind}_bookings").alias(f"{kind}_rate"),
+        )
+    ])
+
+
+def restated_measures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of a monthly report side by side: one row per month and measure, NULL where a version lacks it."""
+    def measures(report: DataFrame, value: str) -> DataFrame:
+        names = [name for name in report.columns if name != "year_month_id"]
+        typed = report.select("year_month_id", *[F.col(name).cast("decimal(38,9)").alias(name) for name in names])
+        return typed.unpivot("year_month_id", names, "measure", value)
+
+    joined = measures(before, "value_before").join(measures(after, "value_after"), ["year_month_id", "measure"], "full")
+    return joined.withColumn("difference", (F.col("value_after") - F.col("value_before")).cast("decimal(38,9)"))

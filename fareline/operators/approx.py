@@ -16,10 +16,11 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_unique_passengers_monthly(report_tickets: DataFrame, plinks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct linked passengers per month (months with at least one link)."""
+def approx_unique_passengers_monthly(report_tickets: DataFrame, links: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct linked passengers per month (months with at least one link); repeated ``links`` do no harm."""
+    links = links.where("passenger_id is not null")
     month_tickets = report_tickets.where(F.col("ticket_id").isNotNull()).select("year_month_id", "ticket_id").distinct()
-    linked = month_tickets.join(plinks.select("ticket_id", "passenger_id"), "ticket_id")
+    linked = month_tickets.join(links.select("ticket_id", "passenger_id"), "ticket_id")
     return linked.groupBy("year_month_id").agg(
         F.approx_count_distinct("passenger_id", rsd).cast("double").alias("unique_passengers_approx")
     )

@@ -56,8 +56,8 @@ def _segment_entry(s: Column) -> Column:
     return F.struct(
         J.text(s, "$.segmentid").alias("segment_id"),
         J.text(s, "$.carriername").alias("carrier_name"),
-        J.text(s, "$.departuredatetime").alias("departure_text"),
-        J.text(s, "$.arrivaldatetime").alias("arrival_text"),
+        J.any_text(s, "$.departuredatetime").alias("departure_text"),
+        J.any_text(s, "$.arrivaldatetime").alias("arrival_text"),
         J.text(s, "$.travelmode").alias("travel_mode"),
     )
 
