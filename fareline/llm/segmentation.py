@@ -16,6 +16,7 @@ encoded like an empty one, with no pieces. Repeated rows get equal results.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 import os
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 LITERAL_SPACE = "\udfff"  # stands for SPACE within a text; no valid text holds a lone surrogate
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 SCHEMA = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>, exact boolean"
 
 Segmentation = tuple[float, tuple[int, ...]]
@@ -149,6 +150,12 @@ class Pieces:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@functools.cache
+def vocabulary(path: str) -> Pieces:
+    """The pieces of a model, kept by each Python worker with the words it knows for its later tasks."""
+    return Pieces(path)
+
+
 def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataFrame:
     """The ids of each document's best segmentation, and the scores and piece counts of the ``n_best`` best.
 
@@ -159,7 +166,7 @@ def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataF
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(path)
+        pieces = vocabulary(path)
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = []
