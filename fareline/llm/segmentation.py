@@ -7,7 +7,8 @@ therefore yields the segmentations in order, best first.
 
 Pieces do not cross the start of a word, so the lattice falls apart into words,
 whose results are remembered. The N best of a text differ from its best only in
-the N - 1 words whose second-best segmentation costs least.
+the N - 1 words whose second-best segmentation costs least. New words of a batch of
+texts are searched together, those of one length at a time.
 
 Characters without a piece, and the character that the vocabulary uses for spaces,
 are written as bytes, so decoding gives back every text exactly. A null text is
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import math
 import os
 import re
@@ -33,6 +35,10 @@ SPACE = "▁"
 LITERAL_SPACE = "\udfff"  # stands for SPACE within a text; no valid text holds a lone surrogate
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 KNOWN_WORDS = 800_000
+ORDINARY_LENGTH = 40
+MANY_WORDS = 200  # from so many of one length on, a common search is faster than one for each
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FILTER_BITS = 22
 SCHEMA = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>, exact boolean"
 
 Segmentation = tuple[float, tuple[int, ...]]
@@ -49,11 +55,47 @@ class Known(dict):
         if len(self) >= KNOWN_WORDS:
             self.clear()
         found = self.find(word)
-        if len(word) <= 40:
+        if len(word) <= ORDINARY_LENGTH:
             self[word] = found
         return found
 
 
+def code_points(words: list[str]) -> np.ndarray:
+    """The characters of words of one length, a row for each position."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1).T.astype(np.uint64)
+
+
+class PieceTable:
+    """Looks up many parts of words at once by 64-bit hashes, which are extended character by character."""
+
+    def __init__(self, pieces: dict[str, tuple[float, tuple[int]]]):
+        names = sorted(pieces, key=len)
+        found = [np.zeros(0, np.uint64)]
+        for _, group in itertools.groupby(names, key=len):
+            chars = code_points(list(group))
+            found.append(functools.reduce(self.extend, chars, np.zeros(chars.shape[1], np.uint64)))
+        hashes = np.concatenate(found)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.scores = np.array([pieces[name][0] for name in names])[order]
+        self.ids = np.array([pieces[name][1][0] for name in names], np.int32)[order]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+
+    @staticmethod
+    def extend(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        return (hashes + chars + np.uint64(1)) * HASH_FACTOR
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` belong to pieces, and the places of those pieces in this table."""
+        maybe = self.filter[hashes >> np.uint64(64 - FILTER_BITS)].nonzero()[0]
+        wanted = hashes[maybe]
+        places = self.hashes.searchsorted(wanted)
+        places[places == len(self.hashes)] = 0
+        same = self.hashes[places] == wanted
+        return maybe[same], places[same]
+
+
 class Pieces:
     """The vocabulary of a SentencePiece model, with the best segmentations of words."""
 
@@ -76,6 +118,8 @@ class Pieces:
         self.longest = max(map(len, self.pieces), default=1)
         self.byte_score = -float(len(self.text))  # below every piece
         self.known = Known(self.first)
+        single_bytes = {chr(b): (self.byte_score, (k,)) for b, k in self.bytes.items() if b < 128}
+        self.table = PieceTable(single_bytes | self.pieces)
 
     def lattice(self, word: str) -> tuple[list[list[tuple[float, int, float, tuple[int, ...]]]], list[float]]:
         """For each position the pieces that end there, and the best score of what lies before it.
@@ -116,6 +160,57 @@ class Pieces:
         ids = [k for piece in reversed(path) for k in piece]
         return before[-1], before[-1] - second, array("i", ids).tobytes()
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the results of ``first`` for new words of ordinary length."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = words
+        for length, group in itertools.groupby(sorted(new, key=len), key=len):
+            alike = list(group)
+            if length <= ORDINARY_LENGTH and len(alike) >= MANY_WORDS:
+                self.learn_equally_long(alike, length)
+
+    def learn_equally_long(self, words: list[str], length: int) -> None:
+        """The two searches of ``first`` for many words in step; those with characters of several bytes and no piece are left to it."""
+        chars, reached_end = code_points(words), np.ones(len(words), bool)
+        scores = self.table.scores
+        before = np.full((length + 1, len(words)), -np.inf)
+        before[0] = 0
+        runner_up = np.full_like(before, -np.inf)
+        starts, pieces = np.zeros(before.shape, np.int32), np.zeros(before.shape, np.int32)
+        hashes = np.zeros((length, len(words)), np.uint64)
+        for end in range(1, length + 1):
+            first = max(0, end - self.longest)
+            hashes[first:end] = self.table.extend(hashes[first:end], chars[end - 1])
+            for start in range(first, end):
+                found, places = self.table.find(hashes[start])
+                reached, best = before[start][found] + scores[places], before[end][found]
+                runner_up[end][found] = np.maximum(runner_up[end][found], np.minimum(reached, best))
+                better = reached >= best
+                at = found[better]
+                before[end][at], starts[end][at], pieces[end][at] = reached[better], start, places[better]
+            single = np.zeros(len(words), bool)
+            single[found] = True  # those whose last character is a piece
+            reached_end &= single
+        open_, position = np.flatnonzero(reached_end), np.full(len(words), length)
+        behind, second = np.zeros(len(words)), np.full(len(words), -np.inf)
+        path, used = np.zeros((len(words), length), np.int32), np.zeros(len(words), np.int32)
+        while len(open_):
+            here = position[open_], open_
+            second[open_] = np.maximum(second[open_], runner_up[here] + behind[open_])
+            used[open_] += 1
+            path[open_, length - used[open_]] = self.table.ids[pieces[here]]
+            behind[open_] += scores[pieces[here]]
+            position[open_] = starts[here]
+            open_ = open_[position[open_] > 0]
+        whole, ids, size = np.flatnonzero(reached_end), path.tobytes(), path.itemsize
+        total = before[length, whole]
+        results = zip(whole.tolist(), total.tolist(), (total - second[whole]).tolist(), used[whole].tolist())
+        for k, score, loss, count in results:
+            stop = (k + 1) * length * size
+            self.known[words[k]] = score, loss, ids[stop - count * size : stop]
+
     def word_best(self, word: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a word, best first, or all if there are fewer."""
         ending, _ = self.lattice(word)
@@ -130,11 +225,14 @@ class Pieces:
                 heapq.heappush(open_ends, (-(reached + behind), (*path, ids), start, score + behind))
         return found
 
-    def best(self, text: str, n: int) -> tuple[bytes, list[tuple[float, int]]]:
-        """The ids of the best segmentation as bytes, and score and number of pieces of the ``n`` best."""
-        if not text:
+    @staticmethod
+    def words(text: str) -> list[str]:
+        return WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)) if text else []
+
+    def best(self, words: list[str], n: int) -> tuple[bytes, list[tuple[float, int]]]:
+        """The ids of the best segmentation of a text's words as bytes, and score and number of pieces of the ``n`` best."""
+        if not words:
             return b"", [(0.0, 0)]
-        words = WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
         scores, losses, ids = zip(*map(self.known.__getitem__, words))
         best = b"".join(ids)
         found = [(sum(scores), len(best) // 4)]
@@ -168,10 +266,12 @@ def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataF
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = vocabulary(path)
         for batch in batches:
-            for part in range(0, len(batch), 500):
-                rows = []
-                for doc_id, text in zip(batch["doc_id"][part : part + 500], batch["text"][part : part + 500]):
-                    best, found = pieces.best(text or "", n_best)
+            for start in range(0, len(batch), 500):
+                part, rows = batch[start : start + 500], []
+                split = [pieces.words(text or "") for text in part["text"]]
+                pieces.learn(set().union(*split))
+                for doc_id, text, words in zip(part["doc_id"], part["text"], split):
+                    best, found = pieces.best(words, n_best)
                     ids = np.frombuffer(best, np.int32)
                     exact = pieces.decode(ids.tolist()) == (text or "")
                     rows.append((doc_id, ids, [score for score, _ in found], [count for _, count in found], exact))
