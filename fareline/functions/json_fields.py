@@ -34,8 +34,18 @@ NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed text or NULL gives NULL."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; malformed text or NULL gives NULL.
+
+    The parser stops at the end of the first value and ignores what follows. So
+    the text is read as the first element of a list that ends with the text's own
+    hash: only if the hash is found in second place was the whole text one value.
+    """
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(listed), lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant")
+    ))
+    return whole[0]
 
 
 def with_document(text: Column, fn) -> Column:

@@ -150,12 +150,13 @@ def ticket_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that differ between the stored staging-ticket table and an incoming priced-ticket frame.
 
-    The staging table is written first; pointing its incremental refresh at the
-    priced-ticket frame would be stopped by exactly these differences.
+    Pointing the staging table's incremental refresh at the priced-ticket frame
+    would be stopped by exactly these differences. Only the columns matter, so the
+    stored table is written without rows.
     """
     data = BookingData(spark, folder)
     path = work_dir(spark, "staging_tickets")
-    plan_tables.write_clustered(staging_tickets(data), path, "uploaded_at_date", ["booking_id"])
+    plan_tables.full_refresh(staging_tickets(data).limit(0), path)
     stored = plan_tables.stored_schema(spark, path)
     return plan_tables.schema_drift_frame(spark, priced_ticket_rows(data).schema, stored)
 

@@ -96,8 +96,9 @@ def current_documents(exports: DataFrame) -> DataFrame:
     """
     latest = _latest_upload()
     parsed = exports.groupBy(F.col("bookingid").alias("booking_id")).agg(
-        latest.getField("uploaded_at").alias("uploaded_at"),
+        # The document comes first: an alias before it would hide the input column of that name.
         J.parse_document(latest.getField("raw_json")).alias("doc"),
+        latest.getField("uploaded_at").alias("uploaded_at"),
     )
     return parsed.select("booking_id", "uploaded_at", "doc", *staged_columns(F.col("doc")))
 

@@ -9,11 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI casts (a bad strict cast
-# fails the job instead of silently becoming NULL) and adaptive execution so
-# shuffles coalesce and skewed join partitions split at run time.
+# fails the job instead of silently becoming NULL), JSON objects that may repeat a
+# key (the last one counts) and adaptive execution so shuffles coalesce and skewed
+# join partitions split at run time.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

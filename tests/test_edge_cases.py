@@ -10,7 +10,9 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from fareline.functions import json_fields as J
 from fareline.operators import analysis, anomalies, approx, documents, history, pricing, quality, reporting, star
 from fareline.__main__ import available_jobs, main
 from fareline.jobs import models
@@ -326,3 +328,13 @@ def test_command_line_runs_a_job_and_writes_parquet(spark, tmp_path):
     out = str(tmp_path / "summary")
     assert main(["monthly_ticket_summary", data_dir("sf0.001"), "--output", out, "--master", "local[2]"]) == 0
     assert spark.read.parquet(out).count() == models.monthly_ticket_summary(spark, data_dir("sf0.001")).count()
+
+
+def test_a_document_is_one_whole_json_value(spark):
+    texts = {
+        '{"a": 1}': "1", ' {"a": 1}\n ': "1", '{"a": 1, "a": 2}': "2", '{"a": 1} x': None, '{"a": 1}{"a": 1}': None,
+        '{"a": 1}, {"a": 1}': None, '{"a": 1}] x': None, '{"a": 1}, 7] x': None, '{"a": 1}}': None, '{"a": 1': None, "": None, " ": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in [*texts, None]], "raw string")
+    read = rows.select("raw", J.text(J.parse_document(F.col("raw")), "$.a").alias("a")).collect()
+    assert {r.raw: r.a for r in read} == {**texts, None: None}
