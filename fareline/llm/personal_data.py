@@ -6,7 +6,8 @@ that proposes every longer run of letters and digits; gradient-boosted trees
 then judge each candidate by its format and its context, and a threshold
 calibrated on a part of the sample that the trees did not see selects the ones
 to redact. The trees learn from candidates whose surroundings or prefix give them
-away. They are evaluated as plain column expressions, so nothing is shuffled.
+away; these are secrets whatever the trees say, also where too few are found to
+learn from. They are evaluated as plain column expressions, so nothing is shuffled.
 
 A null or empty text has no spans. Repeated rows get equal results. Positions
 count code points; ends are exclusive.
@@ -33,6 +34,7 @@ SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 KINDS = ["email", "ip", "card", "phone"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TELLING = r"(?i)(?:password|passwd|pwd|secret|token|api.?key|credential)[\s\"':=]*$"
+PREFIX = "^(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)"
 SPANS = "array<struct<start:int,end:int,value:string>>"
 FEATURES = ["length", "digits", "capitals", "small", "changes", "telling", "assigned", "quoted"]
 
@@ -68,10 +70,18 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
+def text_before(text: Column, span: Column) -> Column:
+    return F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
+
+
+def given_away(text: Column, span: Column) -> Column:
+    """Whether the words before a candidate or its prefix tell that it is a secret."""
+    return text_before(text, span).rlike(TELLING) | span["value"].rlike(PREFIX)
+
+
 def described(text: Column, span: Column) -> list[Column]:
     """Format and context of a candidate, in the order of ``FEATURES``."""
-    value = span["value"]
-    before = F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
+    value, before = span["value"], text_before(text, span)
 
     def share(pattern: str) -> Column:
         return F.char_length(F.regexp_replace(value, pattern, "")) / F.char_length(value)
@@ -103,16 +113,16 @@ def tree_columns(description: str, features: list[Column]) -> Column:
     return total
 
 
-def secret_model(docs: DataFrame, sample_docs: int, seed: int = 5) -> tuple[str, float] | None:
+def secret_model(docs: DataFrame, sample_spans: int, seed: int = 5) -> tuple[str, float] | None:
     """The printed form of the trees and the margin from which a candidate is a secret; none with too few candidates."""
-    ids = docs.select(F.col("doc_id").alias("sampled")).where("sampled is not null")
-    ids = ids.orderBy(F.xxhash64("sampled"), "sampled").limit(sample_docs)
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("sampled")).where("text is not null")
-    rows = texts.select("text", F.explode(located(F.col("text"), SECRET, "[0-9]")).alias("span"))
-    values = described(F.col("text"), F.col("span"))
-    rows = rows.select(*[value.alias(name) for name, value in zip(FEATURES, values)], F.col("span.value").alias("value"))
-    known = (F.col("telling") == 1) | F.col("value").rlike("^(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)")
-    rows = rows.select(*FEATURES, known.cast("double").alias("label"), (F.pmod(F.xxhash64("value"), F.lit(3)) == 0).alias("apart"))
+    text, span = F.col("text"), F.col("span")
+    rows = docs.where("text is not null").select("text", F.explode(located(text, SECRET, "[0-9]")).alias("span"))
+    values = [value.alias(name) for name, value in zip(FEATURES, described(text, span))]
+    rows = rows.select(F.struct(*values, F.col("span.value").alias("value")).alias("x"), given_away(text, span).alias("known"))
+    # The same candidates are taken in every run, as many of either kind.
+    parts = [rows.where(known).orderBy(F.xxhash64("x.value"), "x").limit(sample_spans) for known in ("known", "not known")]
+    rows = parts[0].unionByName(parts[1]).select("x.*", "known")
+    rows = rows.select(*FEATURES, F.col("known").cast("double").alias("label"), (F.pmod(F.xxhash64("value"), F.lit(3)) == 0).alias("apart"))
     checkpoint_root(docs.sparkSession)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.coalesce(1)).checkpoint()
     counts = {(x["apart"], x["label"]): x["count"] for x in rows.groupBy("apart", "label").count().collect()}
@@ -127,20 +137,23 @@ def secret_model(docs: DataFrame, sample_docs: int, seed: int = 5) -> tuple[str,
     return model.toDebugString, bounds[errors.index(min(errors))]
 
 
-def personal_data(docs: DataFrame, sample_docs: int = 5000) -> DataFrame:
+def personal_data(docs: DataFrame, sample_spans: int = 5000) -> DataFrame:
     """``document`` (the row of ``docs`` as a struct), the spans of each of ``KINDS``, and those of other ``secret``s.
 
-    The trees are fitted on the candidates of at most ``sample_docs`` documents.
+    The trees are fitted on at most ``sample_spans`` candidates that are given away and as many others, from all documents.
     """
-    model = secret_model(docs, sample_docs)
+    model = secret_model(docs, sample_spans)
     rows = docs.select(F.struct(*docs.columns).alias("document"))
     text = F.coalesce("document.text", F.lit(""))
     rows = rows.select("document", *[spans.alias(kind) for kind, spans in base_spans(text).items()])
-    if model is None:
-        return rows.withColumn("secret", F.array().cast(SPANS))
     found = F.concat(*KINDS)
+
+    def judged(span: Column) -> Column:
+        known = given_away(text, span)
+        return known if model is None else known | (tree_columns(model[0], described(text, span)) >= model[1])
+
     secrets = F.filter(located(text, SECRET, "[0-9]"), lambda x: (
-        (tree_columns(model[0], described(text, x)) >= model[1])
+        judged(x)
         & ~F.exists(found, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
     ))
     return rows.withColumn("secret", secrets)
