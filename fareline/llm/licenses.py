@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.personal_data import matches
+
 #: Letters and digits of ASCII, and everything beyond it.
 WORD = r"[^\x00-/:-@\[-`{-\x7F]"
 GAP = r"[\x00-/:-@\[-`{-\x7F]+"
@@ -152,12 +154,8 @@ def phrase_pattern(phrase: str) -> str:
 def detections(line: Column, rules: Column) -> Column:
     """Labels of the rules that match a lower-case line and are not suppressed."""
     tried = F.filter(rules, lambda rule: F.contains(line, rule["keyword"]))
-    found = F.transform(tried, lambda rule: F.struct(
-        rule["label"].alias("label"), rule["priority"].alias("priority"), F.call_function("regexp_extract", line, rule["expression"], F.lit(0)).alias("value")))
-    found = F.filter(found, lambda x: x["value"] != "")
-    found = F.transform(found, lambda x: F.struct(
-        x["label"].alias("label"), x["priority"].alias("priority"), F.instr(line, x["value"]).alias("start"),
-        (F.instr(line, x["value"]) + F.char_length(x["value"])).alias("end")))
+    found = F.flatten(F.transform(tried, lambda rule: F.transform(matches(line, rule["expression"]), lambda x: F.struct(
+        rule["label"].alias("label"), rule["priority"].alias("priority"), x["start"].alias("start"), x["end"].alias("end")))))
     kept = F.filter(found, lambda x: ~F.exists(found, lambda y: (
         (y["priority"] > x["priority"]) & (y["start"] < x["end"]) & (x["start"] < y["end"])
     )))

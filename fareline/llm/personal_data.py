@@ -39,9 +39,9 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 FEATURES = ["length", "digits", "capitals", "small", "changes", "telling", "assigned", "quoted"]
 
 
-def located(text: Column, pattern: str, hint: str) -> Column:
-    """Start, end and value of every match of ``pattern``; only texts that match ``hint`` are searched."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+def matches(text: Column, pattern: Column) -> Column:
+    """Start, end and value of every match of ``pattern``."""
+    found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     state = f"struct<at:int,spans:{SPANS}>"
 
     def step(state: Column, pair: Column) -> Column:
@@ -53,7 +53,12 @@ def located(text: Column, pattern: str, hint: str) -> Column:
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
     pairs = F.filter(pairs, lambda pair: pair["value"].isNotNull())
     empty = F.from_json(F.lit('{"at":0,"spans":[]}'), state)
-    return F.when(text.rlike(hint), F.aggregate(pairs, empty, step)["spans"]).otherwise(F.array().cast(SPANS))
+    return F.aggregate(pairs, empty, step)["spans"]
+
+
+def located(text: Column, pattern: str, hint: str) -> Column:
+    """The ``matches`` of ``pattern``; only texts that match ``hint`` are searched."""
+    return F.when(text.rlike(hint), matches(text, F.lit(pattern))).otherwise(F.array().cast(SPANS))
 
 
 def digits(value: Column) -> Column:
