@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs.context import BookingData
-from fareline.plans import audit, daily_run
+from fareline.jobs.tables import FIRST_BUILD_CUTOFF
+from fareline.plans import audit, daily_run, deploy
 from fareline.plans.build import MARTS, Warehouse, build_models, table_sizes
 from fareline.session import work_dir
 from fareline.sources.tables import table_path
@@ -53,6 +55,19 @@ def publish_if_clean(spark: SparkSession, folder: str) -> DataFrame:
     return audit.publish_if_clean(spark, report, staging, production, MARTS)
 
 
+def incremental_daily_deploy(spark: SparkSession, folder: str, cut_off: dt.datetime = FIRST_BUILD_CUTOFF) -> DataFrame:
+    """Two daily runs, split at ``cut_off``: tickets in production after each by upload date, and the revenue after the second."""
+    data = BookingData(spark, folder)
+    root, early = work_dir(spark, "deployments"), F.col("uploaded_at") < F.lit(cut_off)
+    facts = []
+    for run, (new, taken_in) in enumerate([(data.exports.where(early), data.exports.where(early)), (data.exports.where(~early), data.exports)], 1):
+        deploy.daily_deploy(spark, root, run, new, taken_in, data.rates, blocking={"fact_ticket_transaction.relationships_booking_id_to_dim_booking"})
+        facts.append(deploy.production(spark, root).read(spark, "fact_ticket_transaction").withColumn("run", F.lit(run)))
+    counts = [F.count_if(F.col("run") == run).alias(f"tickets_run_{run}") for run in (1, 2)]
+    revenue = F.sum(F.when(F.col("run") == 2, F.col("ticket_price_eur"))).cast("decimal(38,2)").alias("revenue_eur")
+    return facts[0].unionByName(facts[1]).groupBy("uploaded_at_date").agg(*counts, revenue)
+
+
 def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily run over the folder's feed; returns the run log."""
     data = BookingData(spark, folder)

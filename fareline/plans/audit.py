@@ -28,14 +28,16 @@ class Check:
     table: str
     name: str
     violations: Callable[[Callable[[str], DataFrame]], DataFrame]
+    #: The column of a uniqueness or not-null check; both are counted together in one pass.
+    column: str | None = None
 
 
 def _unique(table: str, column: str) -> Check:
-    return Check(table, f"unique_{column}", lambda t: quality.check_unique(t(table), column))
+    return Check(table, f"unique_{column}", lambda t: quality.check_unique(t(table), column), column)
 
 
 def _not_null(table: str, column: str) -> Check:
-    return Check(table, f"not_null_{column}", lambda t: quality.check_not_null(t(table), column))
+    return Check(table, f"not_null_{column}", lambda t: quality.check_not_null(t(table), column), column)
 
 
 def _references(table: str, column: str, parent: str, key: str) -> Check:
@@ -111,13 +113,27 @@ def warehouse_tables(spark: SparkSession, warehouse: Warehouse, raw: DataFrame)
     return table
 
 
+def _column_failures(df: DataFrame, table: str, column: str, names: list[str]) -> DataFrame:
+    """The failures of a column's uniqueness and not-null checks from one count of its values."""
+    missing = F.col(column).isNull()
+    values = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    counts = {f"unique_{column}": F.count_if(~missing & (F.col("rows") > 1)), f"not_null_{column}": F.coalesce(F.sum(F.when(missing, F.col("rows"))), F.lit(0))}
+    found = values.agg(F.array(*[F.struct(F.lit(name).alias("check_name"), counts[name].alias("failures")) for name in names]).alias("found"))
+    return found.select(F.explode("found").alias("x")).select(F.lit(table).alias("table_name"), "x.check_name", "x.failures")
+
+
 def quality_report(tables: Callable[[str], DataFrame], checks: list[Check]) -> DataFrame:
     """``table_name, check_name, failures, passed``: one row per check."""
-    rows = [
+    columns = {(check.table, check.column): [] for check in checks if check.column}
+    for check in checks:
+        if check.column:
+            columns[check.table, check.column].append(check.name)
+    rows = [_column_failures(tables(table), table, column, names) for (table, column), names in columns.items()]
+    rows += [
         check.violations(tables)
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit(check.table).alias("table_name"), F.lit(check.name).alias("check_name"), "failures")
-        for check in checks
+        for check in checks if not check.column
     ]
     report = rows[0]
     for row in rows[1:]:
@@ -130,15 +146,22 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [f"{r.table_name}.{r.check_name}" for r in report.where(~F.col("passed")).select("table_name", "check_name").collect()]
 
 
+def blocking_failures(report: DataFrame, blocking: set[str] | None) -> list[str]:
+    """The failing checks that stop a deployment: all, or those named in ``blocking`` as ``table.check``."""
+    unknown = (blocking or set()) - {f"{r.table_name}.{r.check_name}" for r in report.select("table_name", "check_name").collect()}
+    if unknown:
+        raise ValueError(f"unknown checks: {sorted(unknown)}")
+    return [name for name in failed_checks(report) if blocking is None or name in blocking]
+
+
 def publish_if_clean(spark: SparkSession, report: DataFrame, warehouse: Warehouse, production: Warehouse,
-                     tables: list[str]) -> DataFrame:
-    """Copy the audited tables to production only when no check failed.
+                     tables: list[str], blocking: set[str] | None = None) -> DataFrame:
+    """Copy the audited tables to production only when no check failed, or none of those named in ``blocking``.
 
     Production receives exactly the rows that were audited. On any failure it
     is left untouched. Returns ``table_name, published``.
     """
-    failures = failed_checks(report)
-    clean = not failures
+    clean = not blocking_failures(report, blocking)
     if clean:
         for name in tables:
             audited = warehouse.read(spark, name)

@@ -49,32 +49,41 @@ MARTS = [
 
 def build_models(spark: SparkSession, exports: DataFrame, rates: DataFrame, warehouse: Warehouse) -> list[str]:
     """Write staging, intermediate and mart models plus the monthly report; return the table names."""
+    plan_tables.full_refresh(documents.staged(documents.current_documents(exports)), warehouse.path("documents"))
+    return models_of_documents(spark, warehouse.read(spark, "documents"), rates, warehouse)
+
+
+def models_of_documents(spark: SparkSession, docs: DataFrame, rates: DataFrame, warehouse: Warehouse, by_date: bool = True) -> list[str]:
+    """Write every model that follows from the staged documents; return the table names.
+
+    ``by_date`` lays the ticket tables out in one folder for each upload date, for tables that are refreshed in place.
+    """
     write = plan_tables.full_refresh
-    write(documents.staged(documents.current_documents(exports)), warehouse.path("documents"))
-    docs = warehouse.read(spark, "documents")
+
+    def write_tickets(frame: DataFrame, name: str) -> None:
+        if by_date:
+            plan_tables.write_clustered(frame, warehouse.path(name), PARTITIONED[name], ["booking_id"])
+        else:
+            write(frame, warehouse.path(name))
 
     write(documents.flatten_bookings(docs), warehouse.path("bookings"))
     write(documents.flatten_passengers(docs), warehouse.path("passengers"))
     write(documents.flatten_segments(docs), warehouse.path("segments"))
     write(documents.flatten_ticket_passengers(docs), warehouse.path("ticket_passengers"))
     write(documents.flatten_ticket_segments(docs), warehouse.path("ticket_segments"))
-    plan_tables.write_clustered(documents.flatten_tickets(docs), warehouse.path("tickets"), "uploaded_at_date", ["booking_id"])
+    write_tickets(documents.flatten_tickets(docs), "tickets")
 
     write(star.master_passengers(docs), warehouse.path("master_passengers"))
     write(star.master_segments(docs), warehouse.path("master_segments"))
     write(pricing.priced_tickets(docs, rates), warehouse.path("priced_tickets_all"))
     priced_all = warehouse.read(spark, "priced_tickets_all")
-    plan_tables.write_clustered(
-        priced_all.select(*pricing.PRICED_TICKET_COLUMNS), warehouse.path("priced_tickets"), "uploaded_at_date", ["booking_id"]
-    )
+    write_tickets(priced_all.select(*pricing.PRICED_TICKET_COLUMNS), "priced_tickets")
 
     write(star.date_dimension(spark), warehouse.path("dim_date"))
     write(star.booking_dimension(docs), warehouse.path("dim_booking"))
     write(star.passenger_dimension(warehouse.read(spark, "master_passengers")), warehouse.path("dim_passenger"))
     write(star.segment_dimension(warehouse.read(spark, "master_segments")), warehouse.path("dim_segment"))
-    plan_tables.write_clustered(
-        star.ticket_fact(priced_all), warehouse.path("fact_ticket_transaction"), "uploaded_at_date", ["booking_id"]
-    )
+    write_tickets(star.ticket_fact(priced_all), "fact_ticket_transaction")
     write(star.ticket_passenger_bridge(warehouse.read(spark, "ticket_passengers")), warehouse.path("bridge_ticket_passenger"))
     write(star.ticket_segment_bridge(warehouse.read(spark, "ticket_segments")), warehouse.path("bridge_ticket_segment"))
 

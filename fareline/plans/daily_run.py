@@ -47,8 +47,11 @@ def latest_upload_day(raw: DataFrame) -> dt.date | None:
 
 
 def daily_run(spark: SparkSession, landing: str, rates: DataFrame, stored_history: DataFrame, root: str,
-              as_of: dt.date | None = None, lookback_days: int = 7) -> DataFrame:
-    """Run every daily step under ``root``; return ``step, table_name, rows`` as a run log."""
+              as_of: dt.date | None = None, lookback_days: int = 7, blocking: set[str] | None = None) -> DataFrame:
+    """Run every daily step under ``root``; return ``step, table_name, rows`` as a run log.
+
+    ``blocking`` names the checks whose failure keeps production as it is; by default all of them do.
+    """
     raw_path = os.path.join(root, "raw_bookings")
     feeds.ingest_exports(spark, landing, raw_path, os.path.join(root, "checkpoints", "ingest"))
     raw = spark.read.schema(BOOKING_EXPORTS).parquet(raw_path)
@@ -58,7 +61,8 @@ def daily_run(spark: SparkSession, landing: str, rates: DataFrame, stored_histor
     run_time = dt.datetime.combine(as_of, dt.time(0, 0), tzinfo=dt.timezone.utc)
 
     staging = Warehouse(os.path.join(root, "staging"))
-    report = build_and_test(spark, raw, rates, staging)
+    plan_tables.full_refresh(build_and_test(spark, raw, rates, staging), staging.path("quality_report"))
+    report = staging.read(spark, "quality_report")  # later steps read the counts, not the checks
 
     incremental = Warehouse(os.path.join(root, "incremental"))
     docs = staging.read(spark, "documents")
@@ -77,7 +81,7 @@ def daily_run(spark: SparkSession, landing: str, rates: DataFrame, stored_histor
     plan_tables.full_refresh(new_history, history_path)
 
     production = Warehouse(os.path.join(root, "production"))
-    published = audit.publish_if_clean(spark, report, staging, production, MARTS)
+    published = audit.publish_if_clean(spark, report, staging, production, MARTS, blocking)
     is_published = published.where("published").limit(1).count() > 0
 
     summary_path = os.path.join(root, "reporting", "monthly_summary")
