@@ -36,13 +36,17 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TELLING = r"(?i)(?:password|passwd|pwd|secret|token|api.?key|credential)[\s\"':=]*$"
 PREFIX = "^(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)"
 SPANS = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 128
 FEATURES = ["length", "digits", "capitals", "small", "changes", "telling", "assigned", "quoted"]
 
 
 def matches(text: Column, pattern: Column) -> Column:
-    """Start, end and value of every match of ``pattern``."""
+    """Start, end and value of every match of ``pattern``.
+
+    Spans are gathered in blocks, since each one added copies the list that it joins; so the time
+    grows with the number of matches also in texts with very many of them.
+    """
     found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    state = f"struct<at:int,spans:{SPANS}>"
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
@@ -50,10 +54,20 @@ def matches(text: Column, pattern: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
+    def spans_from(at: Column, pairs: Column) -> Column:
+        return F.aggregate(pairs, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), step)
+
+    def in_blocks(pairs: Column) -> Column:
+        def add(state: Column, block: Column) -> Column:
+            new = F.array(spans_from(state["at"], F.slice(pairs, block * BLOCK + 1, BLOCK)))
+            return F.transform(new, lambda x: F.struct(x["at"].alias("at"), F.array_append(state["blocks"], x["spans"]).alias("blocks")))[0]
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")), start, add)["blocks"])
+
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-    pairs = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    empty = F.from_json(F.lit('{"at":0,"spans":[]}'), state)
-    return F.aggregate(pairs, empty, step)["spans"]
+    pairs = F.array(F.filter(pairs, lambda pair: pair["value"].isNotNull()))
+    return F.transform(pairs, lambda p: F.when(F.size(p) <= BLOCK, spans_from(F.lit(0), p)["spans"]).otherwise(in_blocks(p)))[0]
 
 
 def located(text: Column, pattern: str, hint: str) -> Column:
@@ -148,7 +162,7 @@ def personal_data(docs: DataFrame, sample_spans: int = 5000) -> DataFrame:
     The trees are fitted on at most ``sample_spans`` candidates that are given away and as many others, from all documents.
     """
     model = secret_model(docs, sample_spans)
-    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
     text = F.coalesce("document.text", F.lit(""))
     rows = rows.select("document", *[spans.alias(kind) for kind, spans in base_spans(text).items()])
     found = F.concat(*KINDS)

@@ -95,7 +95,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, site: str = "source", secti
     groups = groups.select(F.col("site").alias("of_site"), F.col("section").alias("of_section"), "site_good", "section_good").checkpoint()
     if groups.count() <= SMALL_TABLE_ROWS:
         groups = F.broadcast(groups)
-    rows = docs.select(F.struct(*docs.columns).alias("document"), of_site, of_section, p_good("text").alias("p_good"))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"), of_site, of_section, p_good("text").alias("p_good"))
     rows = rows.join(groups, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
 
     def log_odds(p):
