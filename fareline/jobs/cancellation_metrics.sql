@@ -51,23 +51,6 @@ fact AS (
     FROM priced
     WHERE ticket_issue_date_id BETWEEN 20230101 AND 20280622
 ),
-bridge_passenger AS (
-    SELECT CASE WHEN json_type(t, '$.ticketid') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(t, '$.ticketid') END AS ticket_id, CASE WHEN json_type(p, '$.passengerId') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(p, '$.passengerId') END AS passenger_id
-    FROM (SELECT t, json_extract(t, '$.passengers[' || j || ']') AS p
-          FROM (SELECT t, unnest(range(CASE WHEN json_type(t, '$.passengers') = 'ARRAY' THEN CAST(json_array_length(t, '$.passengers') AS BIGINT) ELSE 0 END)) AS j FROM ticket_elements))
-),
-bridge_segment AS (
-    SELECT CASE WHEN json_type(t, '$.ticketid') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(t, '$.ticketid') END AS ticket_id, CASE WHEN json_type(s, '$.segmentid') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(s, '$.segmentid') END AS segment_id
-    FROM (SELECT t, json_extract(t, '$.segments[' || j || ']') AS s
-          FROM (SELECT t, unnest(range(CASE WHEN json_type(t, '$.segments') = 'ARRAY' THEN CAST(json_array_length(t, '$.segments') AS BIGINT) ELSE 0 END)) AS j FROM ticket_elements))
-),
-dim_passenger AS (
-    SELECT passenger_id, MAX(passenger_type) AS passenger_type
-    FROM (SELECT CASE WHEN json_type(p, '$.passengerId') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(p, '$.passengerId') END AS passenger_id, CASE WHEN json_type(p, '$.type') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(p, '$.type') END AS passenger_type
-          FROM (SELECT json_extract(doc, '$.passengers[' || i || ']') AS p
-                FROM (SELECT doc, unnest(range(CASE WHEN json_type(doc, '$.passengers') = 'ARRAY' THEN CAST(json_array_length(doc, '$.passengers') AS BIGINT) ELSE 0 END)) AS i FROM docs)))
-    GROUP BY passenger_id
-),
 per_booking AS (
     SELECT year_month_id, booking_id, SUM(ticket_price_eur) AS revenue,
            booking_id IN (SELECT booking_id FROM cancellations) AS cancelled

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.context import BookingData
-from fareline.operators import journeys, partners, payload, price_model, travellers
+from fareline.operators import journeys, partners, payload, price_model, pricing, travellers
 
 
 def passenger_overlapping_journeys(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +45,15 @@ def ticket_price_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
     """What each ticket should cost by its journey and passengers, and which ones cost far more."""
     data = BookingData(spark, folder)
     return price_model.price_outliers(price_model.journey_tickets(data.docs, data.rates))
+
+
+def disruption_affected_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticketed passengers whose journey a disrupted day may hit."""
+    data = BookingData(spark, folder)
+    return journeys.disrupted_travellers(data.docs, data.disruption_days)
+
+
+def default_rate_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue reported without an exchange rate, corrected by the currency's last known one."""
+    data = BookingData(spark, folder)
+    return pricing.default_rate_correction(data.docs, data.rates)

@@ -151,14 +151,16 @@ def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that differ between the stored staging-ticket table and an incoming priced-ticket frame.
 
     Pointing the staging table's incremental refresh at the priced-ticket frame
-    would be stopped by exactly these differences. Only the columns matter, so the
-    stored table is written without rows.
+    would be stopped by exactly these differences. Both tables are stored and read back first,
+    so the comparison sees the columns that storage gives.
     """
-    data = BookingData(spark, folder)
-    path = work_dir(spark, "staging_tickets")
-    plan_tables.full_refresh(staging_tickets(data).limit(0), path)
-    stored = plan_tables.stored_schema(spark, path)
-    return plan_tables.schema_drift_frame(spark, priced_ticket_rows(data).schema, stored)
+    data = BookingData(spark, folder, shared=("tickets",))
+    schemas = []
+    for frame in (priced_ticket_rows(data), staging_tickets(data)):
+        path = work_dir(spark, "compared_tickets")
+        plan_tables.full_refresh(frame, path)
+        schemas.append(plan_tables.stored_schema(spark, path))
+    return plan_tables.schema_drift_frame(spark, *schemas)
 
 
 def booking_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:

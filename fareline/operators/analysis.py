@@ -301,8 +301,9 @@ def booking_lead_time_by_mode(docs: DataFrame, percents: tuple[int, ...] = (25,
 
     readable = F.filter("segments", lambda s: J.require_datetime(s["arrival_text"], "arrivaldatetime"))
     first = F.array_min(F.filter(F.transform(readable, departure), lambda s: s["time"].isNotNull()))
-    created = docs.select(F.to_date("created_at_timestamp").alias("created_date"), first.alias("first"))
-    created = created.where(star.in_calendar(F.col("created_date")) & F.col("first").isNotNull())
+    # The departure is read whatever the creation date, so that an unreadable time stops the job in any booking.
+    day = F.when(first.isNotNull(), F.to_date("created_at_timestamp"))
+    created = docs.select(day.alias("created_date"), first.alias("first")).where(star.in_calendar(F.col("created_date")))
     leads = created.select(
         J.month_key(F.col("created_date")).alias("year_month_id"), F.col("first.segment_id").alias("segment_id"),
         F.datediff(F.to_date("first.time"), F.col("created_date")).cast("long").alias("lead"),

@@ -14,24 +14,28 @@ from fareline.operators.documents import explode_entries
 
 def _ticket_journeys(ticket: Column) -> Column:
     def segment(s: Column) -> Column:
-        times = [J.lenient_timestamp(J.text(s, f"$.{name}")).alias(name[:9]) for name in ("departuredatetime", "arrivaldatetime")]
-        return F.struct(*times)
+        return F.struct(
+            J.text(s, "$.segmentid").alias("segment_id"), J.text(s, "$.travelmode").alias("travel_mode"),
+            J.lenient_timestamp(J.text(s, "$.departuredatetime")).alias("departure"), J.lenient_timestamp(J.text(s, "$.arrivaldatetime")).alias("arrival"),
+        )
 
     passengers = F.transform(J.elements(ticket, "$.passengers"), lambda p: J.text(p, "$.passengerId"))
     segments = F.transform(J.elements(ticket, "$.segments"), segment)
     return F.struct(
         F.array_distinct(F.filter(passengers, lambda p: p.isNotNull())).alias("passengers"),
-        F.array_distinct(F.filter(segments, lambda s: s["arrivalda"] > s["departure"])).alias("segments"),
+        F.array_distinct(F.filter(segments, lambda s: s["departure"].isNotNull())).alias("segments"),
     )
 
 
 def passenger_segments(docs: DataFrame) -> DataFrame:
-    """``booking_id, passenger_id, departure, arrival`` for each timed segment of each ticketed passenger."""
+    """``booking_id, passenger_id`` and a segment's ``segment_id, travel_mode, departure, arrival`` for each ticketed passenger.
+
+    Segments without a valid departure are left out; other missing or invalid values are null.
+    """
     tickets = docs.select("booking_id", F.transform(J.elements(F.col("doc"), "$.tickets"), _ticket_journeys).alias("tickets"))
     tickets = explode_entries(tickets, "tickets", "_ticket", "t", "booking_id")
     people = explode_entries(tickets, "t.passengers", "_passenger", "passenger_id", "booking_id", F.col("t.segments").alias("segments"))
-    return explode_entries(people, "segments", "_segment", "s", "booking_id", "passenger_id").select(
-        "booking_id", "passenger_id", F.col("s.departure").alias("departure"), F.col("s.arrivalda").alias("arrival"))
+    return explode_entries(people, "segments", "_segment", "s", "booking_id", "passenger_id").select("booking_id", "passenger_id", "s.*")
 
 
 def changes(intervals: DataFrame, start: str, end: str, *keys: str) -> DataFrame:
@@ -61,7 +65,7 @@ def overlapping_journeys(docs: DataFrame) -> DataFrame:
     An arrival at the moment of the next departure is no overlap. Overlaps within
     one booking are merged first, so each booking counts once at any instant.
     """
-    own = changes(passenger_segments(docs), "departure", "arrival", "booking_id", "passenger_id")
+    own = changes(passenger_segments(docs).where("arrival > departure"), "departure", "arrival", "booking_id", "passenger_id")
     trip = Window.partitionBy("booking_id", "passenger_id").orderBy("at")
     own = own.withColumn("open", F.sum("change").over(trip))
     under_way = own.select("passenger_id", "at", (F.col("open") > 0).cast("int").alias("now"), (F.col("open") - F.col("change") > 0).cast("int").alias("before"))
@@ -69,3 +73,20 @@ def overlapping_journeys(docs: DataFrame) -> DataFrame:
     return open_intervals(events, "passenger_id").groupBy("passenger_id").agg(
         F.max("open").alias("max_bookings"), F.min(F.when(F.col("open") > 1, F.col("at"))).alias("first_overlap_at")
     ).where("max_bookings > 1")
+
+
+def disrupted_travellers(docs: DataFrame, disruption_days: DataFrame) -> DataFrame:
+    """Passengers of each disrupted day and mode: their first departure at risk, and how many segments follow it in the booking.
+
+    A segment runs on all days from its departure to its arrival; without a usable arrival on the day it departs.
+    """
+    last_day = F.to_date(F.when(F.col("arrival") >= F.col("departure"), F.col("arrival")).otherwise(F.col("departure")))
+    segments = passenger_segments(docs).select("*", last_day.alias("last_day"))
+    disruptions = disruption_days.select("day", F.col("travel_mode").alias("disrupted_mode")).distinct()
+    running = (F.lower("travel_mode") == F.lower("disrupted_mode")) & F.col("day").between(F.to_date("departure"), F.col("last_day"))
+    key = ["day", "disrupted_mode", "booking_id", "passenger_id"]
+    hits = segments.join(disruptions, running).groupBy(*key).agg(F.min("departure").alias("first_departure_at"))
+    later = segments.select(F.col("booking_id").alias("_booking"), F.col("passenger_id").alias("_passenger"), "segment_id", "departure").distinct()
+    onward = (F.col("booking_id") == F.col("_booking")) & (F.col("passenger_id") == F.col("_passenger")) & (F.col("departure") > F.col("first_departure_at"))
+    return hits.join(later, onward, "left").groupBy(*key, "first_departure_at").agg(F.count("departure").alias("onward_segments")).select(
+        "day", F.col("disrupted_mode").alias("travel_mode"), "booking_id", "passenger_id", "first_departure_at", "onward_segments")

@@ -15,13 +15,14 @@ above that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import json_fields as J
 from fareline.functions import money
 from fareline.operators.documents import ticket_columns, ticket_elements
-from fareline.schemas import FX_RATES, RATE
+from fareline.operators.star import in_calendar
+from fareline.schemas import EUR_SUM, FX_RATES, RATE
 
 
 def exchange_rates(rates: DataFrame) -> DataFrame:
@@ -116,3 +117,21 @@ PRICED_TICKET_COLUMNS = [
 def priced_ticket_table(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """The intermediate priced-ticket model, with exactly its published columns."""
     return priced_tickets(docs, rates).select(*PRICED_TICKET_COLUMNS)
+
+
+def default_rate_correction(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """What tickets converted at the default rate were reported at, and by how much their currency's last known rate changes it.
+
+    Here the currency may have spaces around it. The rates of a currency hold until its next one, so a ticket meets one at most.
+    """
+    tickets = with_rates(ticket_rows_with_header(docs).drop("t"), rates).where("not rate_found and ticket_price is not null")
+    tickets = tickets.where(in_calendar(F.col("created_date"))).withColumn("currency", F.upper(F.trim("ticket_currency")))
+    following = F.lead("rate_date").over(Window.partitionBy("rate_currency").orderBy("rate_date"))
+    known = rate_lookup(rates).select("rate_currency", "rate_date", F.col("eur_rate").alias("last_rate"), following.alias("until"))
+    in_force = (F.col("created_date") >= F.col("rate_date")) & (F.col("until").isNull() | (F.col("created_date") < F.col("until")))
+    joined = tickets.join(known, (F.col("currency") == F.col("rate_currency")) & in_force, "left")
+    reported = money.to_eur(F.col("ticket_price"), money.default_rate())
+    correction = money.to_eur(F.col("ticket_price"), F.col("last_rate")) - reported
+    return joined.groupBy(J.month_key(F.col("created_date")).alias("year_month_id"), "currency").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum(reported).cast(EUR_SUM).alias("reported_eur"), F.count("last_rate").alias("corrected_tickets"),
+        F.coalesce(F.sum(correction), F.lit(0)).cast(EUR_SUM).alias("correction_eur"))

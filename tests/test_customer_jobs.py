@@ -151,7 +151,46 @@ def keys(exports):
     return [(*key, len(times), len(times) / sizes[key[0]], min(times), max(times)) for key, times in found.items()]
 
 
+def disrupted(model, folder):
+    """Every disrupted day and mode against every segment."""
+    days = {(day, mode) for day, mode, *_ in brute.read(folder, "disruption_days")}
+    own = defaultdict(set)
+    for booking, _, doc in model.docs:
+        for ticket in arr(get(doc, "tickets")):
+            segments = {(text(get(s, "segmentid")), text(get(s, "travelmode")), ts(get(s, "departuredatetime")), ts(get(s, "arrivaldatetime"))) for s in arr(get(ticket, "segments"))}
+            for person in arr(get(ticket, "passengers")):
+                own[booking, text(get(person, "passengerId"))] |= {s for s in segments if s[2]}
+    rows = []
+    for (booking, person), segments in own.items():
+        for day, mode in days if person is not None else ():
+            hit = [start for _, m, start, end in segments if m and m.lower() == mode.lower() and start.date() <= day <= max(start, end or start).date()]
+            if hit:
+                rows.append((day, mode, booking, person, min(hit), len({(s, start) for s, _, start, _ in segments if start > min(hit)})))
+    return rows
+
+
+def corrections(model, _):
+    rates, counts = defaultdict(dict), defaultdict(lambda: [0, Decimal(0), 0, Decimal(0)])
+    for day, currency, _, rate in model.rates_rows:
+        rates[currency.upper()][day] = rate
+    for _, _, doc in model.docs:
+        created = ts(get(doc, "createdAt"))
+        for ticket in arr(get(doc, "tickets")) if in_calendar(created) else ():
+            price, currency = brute.price(get(ticket, "bookingPrice")), text(get(ticket, "bookingCurrency"))
+            if price is not None and created.date() not in rates.get((currency or "").upper(), {}):
+                trimmed = currency.strip(" ").upper() if currency is not None else None
+                row, before = counts[month(created), trimmed], [day for day in rates.get(trimmed, {}) if day <= created.date()]
+                row[0] += 1
+                row[1] += brute.round2(price)
+                if before:
+                    row[2] += 1
+                    row[3] += brute.round2(price * rates[trimmed][max(before)]) - brute.round2(price)
+    return [(*key, *row) for key, row in counts.items()]
+
+
 CASES = [
+    (customers.disruption_affected_travellers, disrupted),
+    (customers.default_rate_correction, corrections),
     (customers.passenger_overlapping_journeys, lambda m, f: overlaps(m.docs)),
     (customers.passenger_retention_cohorts, lambda m, f: cohorts(m)),
     (customers.travel_companion_groups, lambda m, f: companions(m.docs)),
