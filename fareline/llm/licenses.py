@@ -1,11 +1,11 @@
 """License notices in texts, found by ordered signature rules with built-in functions only.
 
 Rules know licenses by name, identifier, address and typical sentences of their
-text. Each rule has a keyword, and its expression is tried only on lines with that
-keyword. A detection that overlaps one of higher priority is suppressed, so "GNU Lesser General
-Public License" is not reported as the GPL as well. Four common phrases are also
-counted wherever their words stand next to each other, across lines too; what they
-find always counts.
+text. Each rule has a keyword, and its expression is tried only on paragraphs with that keyword;
+line breaks and comment marks inside a paragraph count as spaces. A detection inside one of higher
+priority is suppressed, so "GNU Lesser General Public License" is not reported as the GPL as
+well. Four common phrases are also counted wherever their words stand next to each other,
+across paragraphs too; what they find always counts.
 
 A null or empty text has no words and no labels. Repeated rows get equal results.
 """
@@ -22,13 +22,16 @@ from fareline.llm.personal_data import matches
 #: Letters and digits of ASCII, and everything beyond it.
 WORD = r"[^\x00-/:-@\[-`{-\x7F]"
 GAP = r"[\x00-/:-@\[-`{-\x7F]+"
+#: What separates paragraphs, and what a line break inside one consists of; comment marks count as white space.
+PARAGRAPH = r"\n[\s*#/;%-]*\n"
+WRAPPED = r"\r?\n[\s*#/;%-]*+"
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Label, priority, keyword and expressions of each license; a higher priority wins over detections that overlap.
+#: Label, priority, keyword and expressions of each license; a match inside one of higher priority does not count.
 #: The keyword starts a word and is part of all that the expressions match.
 FAMILIES = [
     ("agpl", 9, "affero", ["gnu affero general public licen[cs]e", "affero gpl"]),
@@ -141,7 +144,7 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
 
 
 def notice_pattern() -> str:
-    """What every line with a notice matches: one of the rules' keywords at the start of a word."""
+    """What every paragraph with a notice matches: one of the rules' keywords at the start of a word."""
     return f"(?i)(?<![a-z0-9])(?:{'|'.join(sorted({re.escape(rule[2]) for rule in signature_rules()}))})"
 
 
@@ -152,12 +155,12 @@ def phrase_pattern(phrase: str) -> str:
 
 
 def detections(line: Column, rules: Column) -> Column:
-    """Labels of the rules that match a lower-case line and are not suppressed."""
+    """Labels of the rules that match a lower-case text, except inside a match of higher priority."""
     tried = F.filter(rules, lambda rule: F.contains(line, rule["keyword"]))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(matches(line, rule["expression"]), lambda x: F.struct(
         rule["label"].alias("label"), rule["priority"].alias("priority"), x["start"].alias("start"), x["end"].alias("end")))))
     kept = F.filter(found, lambda x: ~F.exists(found, lambda y: (
-        (y["priority"] > x["priority"]) & (y["start"] < x["end"]) & (x["start"] < y["end"])
+        (y["priority"] > x["priority"]) & (y["start"] <= x["start"]) & (x["end"] <= y["end"])
     )))
     return F.transform(kept, lambda x: x["label"])
 
@@ -177,12 +180,13 @@ def license_scan(docs: DataFrame) -> DataFrame:
         for rule in signature_rules()
     ])
     notice = notice_pattern()
-    notices = F.filter(F.split(text, "\n"), lambda line: line.rlike(notice))
+    # A notice may be wrapped, with a comment mark before each line.
+    paragraphs = F.transform(F.split(text, PARAGRAPH), lambda part: F.lower(F.regexp_replace(part, WRAPPED, " ")))
     rows = docs.select(
         "doc_id", F.regexp_count(text, F.lit(WORD + "+")).cast("long").alias("n_words"),
         F.when(text.rlike("(?i)licen[cs]e|cc"), F.regexp_extract_all(text, F.lit(any_phrase), F.lit(0))).alias("found"),
         F.when(text.rlike("(?i)licen[cs]e|cc"), F.split(text, any_phrase, -1)).alias("gaps"),
-        F.when(text.rlike(notice), F.transform(notices, F.lower)).alias("notices"),
+        F.filter(paragraphs, lambda part: part.rlike(notice)).alias("notices"),
     )
     words = lambda column: F.regexp_count(column, F.lit(WORD + "+")).cast("long")
     hit = F.size("found") > 0
@@ -194,7 +198,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
         F.when(hit, words(F.get("gaps", F.lit(0)))).alias("first_word"),
         F.when(hit, F.col("n_words") - words(F.element_at("gaps", -1)) - words(F.element_at("found", -1))).alias("last_word"),
         F.when(hit, base).otherwise(F.array().cast("array<string>")).alias("base"),
-        F.coalesce(F.flatten(F.transform("notices", lambda line: detections(line, rules))), F.array().cast("array<string>")).alias("more"),
+        F.coalesce(F.flatten(F.transform("notices", lambda part: detections(part, rules))), F.array().cast("array<string>")).alias("more"),
     )
     every = F.array_sort(F.array_distinct(F.concat("base", "more")))
     score = F.when(F.size("base") > 0, 1.0).when(F.size("more") > 0, 0.9).otherwise(0.0)
