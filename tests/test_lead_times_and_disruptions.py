@@ -67,3 +67,10 @@ def test_a_restated_report_agrees_with_the_monthly_one(spark):
         if row.year_month_id >= 202507:
             assert row.value_before is None and row.difference is None
     assert any(row.difference for row in rows)
+
+
+@pytest.mark.parametrize("created", ["2024-03-01T23:00:00", "n/a", None])
+def test_an_unreadable_departure_stops_lead_times_whatever_the_creation_time(spark, created):
+    docs = staged(spark, booking(created, ("s1", "11/03/2024 08:00", "bus")))
+    with pytest.raises(Exception, match="invalid departuredatetime"):
+        analysis.booking_lead_time_by_mode(docs).collect()
