@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.context import BookingData
-from fareline.operators import journeys, partners, payload, price_model, pricing, travellers
+from fareline.operators import journeys, partners, payload, price_model, pricing, pseudonyms, travellers
+from fareline.session import work_dir
+
+RETENTION_DATE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def passenger_overlapping_journeys(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +64,15 @@ def default_rate_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue reported without an exchange rate, corrected by the currency's last known one."""
     data = BookingData(spark, folder)
     return pricing.default_rate_correction(data.docs, data.rates)
+
+
+def passenger_id_retention(spark: SparkSession, folder: str, since: dt.datetime = RETENTION_DATE) -> DataFrame:
+    """Rewrite the exports so that passengers not seen since a date have pseudonyms only; read them back.
+
+    The secret is drawn anew for each run and kept nowhere. To get the same pseudonyms again, call
+    ``pseudonyms.write_expired`` with a secret of your own.
+    """
+    root = work_dir(spark, "passenger_retention")
+    target = os.path.join(root, "booking_exports")
+    pseudonyms.write_expired(BookingData(spark, folder).exports, since, secrets.token_bytes(32), target, os.path.join(root, "unreadable"))
+    return spark.read.parquet(target).select("bookingid", "raw_json", "uploaded_at", "ids_replaced")

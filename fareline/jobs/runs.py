@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.jobs.context import BookingData
 from fareline.jobs.tables import FIRST_BUILD_CUTOFF
-from fareline.plans import audit, daily_run, deploy
+from fareline.plans import audit, closes, daily_run, deploy
 from fareline.plans.build import MARTS, Warehouse, build_models, table_sizes
 from fareline.session import work_dir
 from fareline.sources.tables import table_path
@@ -74,3 +74,10 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return daily_run.daily_run(
         spark, table_path(folder, "booking_exports"), data.rates, data.history, work_dir(spark, "daily_run")
     )
+
+
+def monthly_report_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report as it stood at the end of every upload month."""
+    data, root = BookingData(spark, folder), work_dir(spark, "monthly_closes")
+    closes.close_all(spark, root, data.exports, data.rates)
+    return closes.closed_reports(spark, root)

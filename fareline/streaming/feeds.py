@@ -8,6 +8,7 @@ last run ended: files already committed are neither lost nor read twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +161,43 @@ def stream_cancellation_status(spark: SparkSession, source: str, exports: DataFr
     _run(state.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+MATCH_DAYS = 60
+
+
+def match_cancellations(spark: SparkSession, notices: str, uploads: str, table: str, checkpoint: str,
+                        lateness: str = "1 day", max_files_per_trigger: int | None = None) -> None:
+    """Match each cancellation notice with the uploads of its booking within ``MATCH_DAYS`` days, both feeds streaming.
+
+    A notice is a distinct pair of booking and time. It is appended to ``table`` once,
+    with the earliest of its uploads, as soon as neither feed can bring another one; the watermarks
+    then drop it, and uploads that no coming notice can reach. The slower feed sets the pace, so one
+    may run ahead. Rows more than ``lateness`` behind their own feed may be lost. Rows without a time are ignored.
+    """
+    told = read_feed(spark, notices, CANCELLATIONS, max_files_per_trigger).select("booking_id", "cancelled_at")
+    told = told.where("cancelled_at is not null").withWatermark("cancelled_at", lateness)
+    sent = read_feed(spark, uploads, BOOKING_EXPORTS, max_files_per_trigger).select("bookingid", "uploaded_at")
+    sent = sent.where("bookingid is not null and uploaded_at is not null").withWatermark("uploaded_at", lateness)
+    near = F.expr(f"""booking_id = bookingid and uploaded_at >= cancelled_at - interval {MATCH_DAYS} days
+                      and uploaded_at <= cancelled_at + interval {MATCH_DAYS} days""")
+    # As a number the upload time is plain data: the notice's time alone decides when a notice is finished.
+    pairs = told.join(sent, near, "left").select("booking_id", "cancelled_at", F.unix_micros("uploaded_at").alias("uploaded"))
+    first = pairs.groupBy("booking_id", "cancelled_at").agg(F.timestamp_micros(F.min("uploaded")).alias("first_uploaded_at"))
+    status = F.when(F.col("first_uploaded_at").isNull(), "unmatched").when(F.col("first_uploaded_at") <= F.col("cancelled_at"), "matched")
+    matched = first.withColumn("status", status.otherwise("early"))
+    _run(matched.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+
+
+def end_feed(spark: SparkSession, path: str, schema: T.StructType, id_column: str, time_column: str, last: dt.datetime) -> None:
+    """Append a closing row to a feed that has ended, so far after ``last`` that every notice up to then is finished.
+
+    The closing row itself never reaches the table of matches: nothing later moves the watermark past it.
+    """
+    end = last + dt.timedelta(days=3 * MATCH_DAYS)
+    values = {id_column: "", time_column: end}
+    row = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+    row.coalesce(1).write.mode("append").parquet(path)
+
+
 def stream_monthly_summary(spark: SparkSession, source: str, rates: DataFrame, current_table: str, report_table: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
                            buckets: int = store.DEFAULT_BUCKETS) -> None:
