@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = "▁"
 LITERAL_SPACE = "\udfff"  # stands for SPACE within a text; no valid text holds a lone surrogate
@@ -39,7 +40,7 @@ ORDINARY_LENGTH = 40
 MANY_WORDS = 200  # from so many of one length on, a common search is faster than one for each
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
-SCHEMA = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>, exact boolean"
+SCHEMA = "doc_id bigint, ids array<int>, other_ids array<array<int>>, scores array<double>, n_pieces array<int>, exact boolean"
 
 Segmentation = tuple[float, tuple[int, ...]]
 Word = tuple[float, float, bytes]
@@ -215,33 +216,43 @@ class Pieces:
         """The ``n`` best segmentations of a word, best first, or all if there are fewer."""
         ending, _ = self.lattice(word)
         found: list[Segmentation] = []
-        open_ends: list = [(0.0, (), len(word), 0.0)]
+        order = itertools.count(0, -1)  # of equal scores the one reached last, which lies nearest to the start
+        open_ends: list = [(0.0, next(order), None, len(word), 0.0)]
         while open_ends and len(found) < n:
-            total, path, position, behind = heapq.heappop(open_ends)
+            total, _, path, position, behind = heapq.heappop(open_ends)
             if position == 0:
-                found.append((-total, tuple(k for ids in reversed(path) for k in ids)))
+                ids = []
+                while path:
+                    piece, path = path
+                    ids += piece
+                found.append((-total, tuple(ids)))
                 continue
             for reached, start, score, ids in ending[position]:
-                heapq.heappush(open_ends, (-(reached + behind), (*path, ids), start, score + behind))
+                heapq.heappush(open_ends, (-(reached + behind), next(order), (ids, path), start, score + behind))
         return found
 
     @staticmethod
     def words(text: str) -> list[str]:
         return WORDS.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)) if text else []
 
-    def best(self, words: list[str], n: int) -> tuple[bytes, list[tuple[float, int]]]:
-        """The ids of the best segmentation of a text's words as bytes, and score and number of pieces of the ``n`` best."""
+    def best(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
+        """Score and ids, as bytes, of the ``n`` best segmentations of a text's words, best first."""
         if not words:
-            return b"", [(0.0, 0)]
+            return [(0.0, b"")]
         scores, losses, ids = zip(*map(self.known.__getitem__, words))
-        best = b"".join(ids)
-        found = [(sum(scores), len(best) // 4)]
+        found: list[tuple[float, dict[int, bytes]]] = [(sum(scores), {})]  # with the words cut otherwise than in the best one
         for loss, k in heapq.nsmallest(n - 1, zip(losses, range(len(words)))):
             if loss < math.inf:
-                (score, pieces), *others = [(score, len(held)) for score, held in self.word_best(words[k], n)]
-                more = [(total - score + other, count - pieces + held) for total, count in found for other, held in others]
+                (best, _), *others = self.word_best(words[k], n)
+                more = [(total - best + score, cut | {k: array("i", held).tobytes()}) for total, cut in found for score, held in others]
                 found = sorted(found + more, key=lambda x: -x[0])[:n]
-        return best, found
+        results = []
+        for score, cut in found:
+            held = list(ids)
+            for k, other in cut.items():
+                held[k] = other
+            results.append((score, b"".join(held)))
+        return results
 
     def decode(self, ids) -> str:
         """The text whose segmentation ``ids`` are."""
@@ -254,14 +265,18 @@ def vocabulary(path: str) -> Pieces:
     return Pieces(path)
 
 
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataFrame:
-    """The ids of each document's best segmentation, and the scores and piece counts of the ``n_best`` best.
+    """The ``n_best`` best segmentations of each document: ``ids`` are those of the best, ``other_ids`` those of the next ones.
 
-    ``exact`` says whether decoding the ids gives the text back. ``model`` is the
+    ``scores`` and ``n_pieces`` are given for all of them, best first. ``exact`` says whether decoding the ids gives the text back. ``model`` is the
     path of a SentencePiece model, which every machine must have; it defaults to
     ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model or default_model()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = vocabulary(path)
@@ -271,10 +286,29 @@ def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataF
                 split = [pieces.words(text or "") for text in part["text"]]
                 pieces.learn(set().union(*split))
                 for doc_id, text, words in zip(part["doc_id"], part["text"], split):
-                    best, found = pieces.best(words, n_best)
-                    ids = np.frombuffer(best, np.int32)
+                    scores, found = zip(*pieces.best(words, n_best))
+                    ids, *others = [np.frombuffer(held, np.int32) for held in found]
                     exact = pieces.decode(ids.tolist()) == (text or "")
-                    rows.append((doc_id, ids, [score for score, _ in found], [count for _, count in found], exact))
-                yield pd.DataFrame(rows, columns=["doc_id", "ids", "scores", "n_pieces", "exact"])
+                    rows.append((doc_id, ids, others, scores, [len(held) // 4 for held in found], exact))
+                yield pd.DataFrame(rows, columns=["doc_id", "ids", "other_ids", "scores", "n_pieces", "exact"])
 
     return docs.select("doc_id", "text").mapInPandas(encode, SCHEMA)
+
+
+def decode_table(rows: DataFrame, ids: str = "ids", text: str = "text", model: str | None = None) -> DataFrame:
+    """``rows`` with a column ``text``: what the piece ids in column ``ids`` stand for.
+
+    Null ids give a null text, and no ids an empty one. An id that is null or not in the vocabulary gives a null text too.
+    """
+    path = model or default_model()
+
+    @F.pandas_udf("string")
+    def decoded(column: pd.Series) -> pd.Series:
+        pieces = vocabulary(path)
+        known = range(len(pieces.text))
+        return pd.Series([
+            pieces.decode(held) if held is not None and all(k in known for k in held) else None
+            for held in (None if x is None else [-1 if k != k else int(k) for k in x] for x in column)
+        ], dtype=object)
+
+    return rows.withColumn(text, decoded(F.col(f"`{ids}`")))
