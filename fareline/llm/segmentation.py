@@ -40,7 +40,7 @@ ORDINARY_LENGTH = 40
 MANY_WORDS = 200  # from so many of one length on, a common search is faster than one for each
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
-SCHEMA = "doc_id bigint, ids array<int>, other_ids array<array<int>>, scores array<double>, n_pieces array<int>, exact boolean"
+SCHEMA = "doc_id bigint, ids array<int>, scores array<double>, n_pieces array<int>, exact boolean"
 
 Segmentation = tuple[float, tuple[int, ...]]
 Word = tuple[float, float, bytes]
@@ -269,10 +269,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataFrame:
-    """The ``n_best`` best segmentations of each document: ``ids`` are those of the best, ``other_ids`` those of the next ones.
+def segment(docs: DataFrame, model: str | None = None, n_best: int = 3, all_ids: bool = False) -> DataFrame:
+    """The ids of each document's best segmentation, and the scores and piece counts of the ``n_best`` best.
 
-    ``scores`` and ``n_pieces`` are given for all of them, best first. ``exact`` says whether decoding the ids gives the text back. ``model`` is the
+    With ``all_ids`` a last column ``other_ids`` holds the ids of the next best ones too. ``exact`` says whether decoding the ids gives the text back. ``model`` is the
     path of a SentencePiece model, which every machine must have; it defaults to
     ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
@@ -287,12 +287,13 @@ def segment(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataF
                 pieces.learn(set().union(*split))
                 for doc_id, text, words in zip(part["doc_id"], part["text"], split):
                     scores, found = zip(*pieces.best(words, n_best))
-                    ids, *others = [np.frombuffer(held, np.int32) for held in found]
+                    ids = np.frombuffer(found[0], np.int32)
                     exact = pieces.decode(ids.tolist()) == (text or "")
-                    rows.append((doc_id, ids, others, scores, [len(held) // 4 for held in found], exact))
-                yield pd.DataFrame(rows, columns=["doc_id", "ids", "other_ids", "scores", "n_pieces", "exact"])
+                    others = [[np.frombuffer(held, np.int32) for held in found[1:]]] if all_ids else []
+                    rows.append((doc_id, ids, scores, [len(held) // 4 for held in found], exact, *others))
+                yield pd.DataFrame(rows, columns=["doc_id", "ids", "scores", "n_pieces", "exact"] + ["other_ids"] * all_ids)
 
-    return docs.select("doc_id", "text").mapInPandas(encode, SCHEMA)
+    return docs.select("doc_id", "text").mapInPandas(encode, SCHEMA + ", other_ids array<array<int>>" * all_ids)
 
 
 def decode_table(rows: DataFrame, ids: str = "ids", text: str = "text", model: str | None = None) -> DataFrame:
