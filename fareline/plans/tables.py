@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
+COMPRESSION = "zstd"  # smaller files than the default for the same rows
+
+
 class SchemaDriftError(RuntimeError):
     """Raised when an incoming frame's schema differs from the stored table's."""
 
@@ -44,7 +47,7 @@ def publish(df: DataFrame, target: str, kind: str = "table") -> None:
 
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path``: no row of an earlier run survives."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, compression=COMPRESSION)
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str], only_touched: bool = False) -> None:
@@ -64,7 +67,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
         .partitionBy(partition_col)
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 

@@ -143,3 +143,10 @@ def test_cancellation_status_survives_a_restart_with_new_files(spark):
     got = [tuple(r) for r in store.read_keyed(spark, table, feeds.CANCELLATION_STATUS_SCHEMA).collect()]
     want = brute.cancellation_status(brute.read(folder, "cancellations"), brute.read(folder, "booking_exports"))
     assert brute.canon(got) == brute.canon(want)
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    plan_tables.full_refresh(spark.range(5), str(tmp_path / "whole"))
+    plan_tables.write_clustered(spark.range(5).selectExpr("id", "id % 2 part"), str(tmp_path / "parts"), "part", ["id"])
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) >= 3 and all(".zstd." in file.name for file in files)
