@@ -9,7 +9,8 @@ folder for each close:
 * ``report``: the figures of every report month as they stand.
 
 What was true before a close is the sum of the earlier changes, read only for the bookings, tickets and members that
-the new uploads touch. A close reads earlier folders alone and replaces its own, so it can be repeated after a failure.
+the new uploads touch. Nearly all other rows are left out where they are read, so a close shuffles little more than
+its own month brings, however many months are stored. A close reads earlier folders alone and replaces its own, so it can be repeated after a failure.
 """
 
 from __future__ import annotations
@@ -35,6 +36,17 @@ REPORT = (
 )
 TABLES = {"entries": ENTRIES, "members": MEMBERS, "report": REPORT}
 ENTRY = ["booking_id", "ticket_id", "kind", "item"]
+SLOTS = 1 << 22  # the most hashes that one close sends to every task
+
+
+def touched_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose values in the columns of ``keys`` occur there.
+
+    The hashes of ``keys`` drop most other rows before the exact join moves any.
+    """
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(SLOTS))
+    slots = keys.select(slot.alias("_slot")).distinct()
+    return stored.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi").join(keys, keys.columns, "left_semi")
 
 
 def summed(rows: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def member_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     months = changes.where("kind = 'month'")
     bookings = months.groupBy(F.col("item").alias("month"), F.lit("booking").alias("kind"), F.col("booking_id").alias("item")).agg(F.sum("n").alias("n"))
     touched = changes.where("ticket_id is not null").select("ticket_id").distinct()
-    known = before.join(touched, "ticket_id", "left_semi").select("ticket_id", "kind", "item", "n", F.lit(0).cast("long").alias("new"))
+    known = touched_rows(before, touched).select("ticket_id", "kind", "item", "n", F.lit(0).cast("long").alias("new"))
     known = known.unionByName(changes.where("ticket_id is not null").select("ticket_id", "kind", "item", F.lit(0).cast("long").alias("n"), F.col("n").alias("new")))
     known = known.groupBy("ticket_id", "kind", "item").agg((F.sum("n") > 0).alias("was"), (F.sum("n") + F.sum("new") > 0).alias("is"))
     of_month = known.where("kind = 'month'").select("ticket_id", F.col("item").alias("month"), F.col("was").alias("month_was"), F.col("is").alias("month_is"))
@@ -79,7 +91,7 @@ def member_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
 def figure_changes(before: DataFrame, members: DataFrame, changes: DataFrame) -> DataFrame:
     """By how much each figure of each report month changes."""
     keys = ["year_month_id", "kind", "item"]
-    counts = before.join(members.select(*keys), keys, "left_semi").select(*keys, "n", F.lit(0).cast("long").alias("new"))
+    counts = touched_rows(before, members.select(*keys)).select(*keys, "n", F.lit(0).cast("long").alias("new"))
     counts = counts.unionByName(members.select(*keys, F.lit(0).cast("long").alias("n"), F.col("n").alias("new")))
     counts = counts.groupBy(*keys).agg(((F.sum("n") + F.sum("new") > 0).cast("long") - (F.sum("n") > 0).cast("long")).alias("more"))
     distinct = {"total_bookings": "booking", "unique_passengers": "passenger", "unique_segments": "segment"}
@@ -109,7 +121,7 @@ def close_month(spark: SparkSession, root: str, month: int, uploads: DataFrame,
     earlier = f"< {month}"
     before = stored("entries", earlier)
     sent = uploads.select(F.col("bookingid").alias("booking_id")).distinct()
-    replaced = before.join(sent, "booking_id", "left_semi").select(*ENTRY, *[(-F.col(name)).alias(name) for name in ("n", "priced", "eur")])
+    replaced = touched_rows(before, sent).select(*ENTRY, *[(-F.col(name)).alias(name) for name in ("n", "priced", "eur")])
     changes = summed(entries(uploads, rates).unionByName(replaced))
     store(changes.where("n <> 0 or priced <> 0 or eur <> 0"), "entries")
 

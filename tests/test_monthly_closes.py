@@ -55,3 +55,20 @@ def test_a_booking_sent_again_changes_only_later_closes(spark, tmp_path):
         (202401, 202401, 2, 2, 15.0, 2, None), (202402, 202401, 1, 1, 5.0, 2, None), (202402, 202402, 1, 1, 12.0, 2, None),
         (202403, 202402, 1, 1, 12.0, 1, None),
     ]
+
+
+def test_stored_rows_that_no_upload_touches_are_dropped_before_the_join_shuffles_them(spark, monkeypatch):
+    stored = spark.range(1000).selectExpr("cast(id as string) as ticket_id", "id as n").union(spark.sql("select cast(null as string), 1L"))
+    keys = spark.sql("select explode(array('3', '5', '5', 'none', null)) as ticket_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for months with very many uploads
+    try:
+        found = closes.touched_rows(stored, keys)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        exact, dropped, scan = (plan.index(step) for step in ("SortMergeJoin", "BroadcastHashJoin", "Range"))
+        assert exact < dropped < scan and "Exchange hashpartitioning" not in plan[dropped:scan]
+        assert sorted(r.n for r in found.collect()) == [3, 5]
+        monkeypatch.setattr(closes, "SLOTS", 1)  # hashes that all collide
+        assert sorted(r.n for r in closes.touched_rows(stored, keys).collect()) == [3, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
