@@ -147,11 +147,15 @@ def failed_checks(report: DataFrame) -> list[str]:
 
 
 def blocking_failures(report: DataFrame, blocking: set[str] | None) -> list[str]:
-    """The failing checks that stop a deployment: all, or those named in ``blocking`` as ``table.check``."""
-    unknown = (blocking or set()) - {f"{r.table_name}.{r.check_name}" for r in report.select("table_name", "check_name").collect()}
+    """The failing checks that stop a deployment: all, or those named in ``blocking`` as ``table.check``.
+
+    The report is evaluated once: it may still have every check to run.
+    """
+    passed = [(f"{r.table_name}.{r.check_name}", r.passed) for r in report.select("table_name", "check_name", "passed").collect()]
+    unknown = (blocking or set()) - {name for name, _ in passed}
     if unknown:
         raise ValueError(f"unknown checks: {sorted(unknown)}")
-    return [name for name in failed_checks(report) if blocking is None or name in blocking]
+    return [name for name, ok in passed if not ok and (blocking is None or name in blocking)]
 
 
 def publish_if_clean(spark: SparkSession, report: DataFrame, warehouse: Warehouse, production: Warehouse,

@@ -66,3 +66,15 @@ def test_daily_run_keeps_production_untouched_when_checks_fail(spark):
     assert log[("test", "failed_checks")] > 0
     assert log[("ingest", "raw_bookings")] == BookingData(spark, data_dir("sf0.001")).exports.count()
     assert log[("report", "monthly_summary")] == models.monthly_ticket_summary(spark, data_dir("sf0.001")).count()
+
+
+def test_a_report_that_blocks_is_evaluated_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def check(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("t", "c", False)], "table_name string, check_name string, passed boolean").coalesce(1)
+    assert audit.blocking_failures(rows.mapInPandas(check, rows.schema), {"t.c"}) == ["t.c"] and seen.value == 1
