@@ -3,7 +3,8 @@
 A check is a named function from the built tables to a violations DataFrame.
 The report evaluates every check as a one-row count and unions them, so a
 single Spark job computes the whole report and only the counts reach the
-driver; the violations themselves are never collected.
+driver; the violations themselves are never collected. Ids are compared by
+their digests, as counts need no more.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.ids import digested
 from fareline.operators import quality, reporting
 from fareline.plans import tables as plan_tables
 from fareline.plans.build import PARTITIONED, Warehouse
@@ -42,12 +44,12 @@ def _not_null(table: str, column: str) -> Check:
 
 def _references(table: str, column: str, parent: str, key: str) -> Check:
     return Check(
-        table, f"relationships_{column}_to_{parent}", lambda t: quality.check_references(t(table), column, t(parent), key)
+        table, f"relationships_{column}_to_{parent}", lambda t: quality.check_references(digested(t(table), column), column, digested(t(parent), key), key)
     )
 
 
 def _combination(table: str, columns: list[str]) -> Check:
-    return Check(table, "unique_combination_of_" + "_".join(columns), lambda t: quality.check_unique_combination(t(table), columns))
+    return Check(table, "unique_combination_of_" + "_".join(columns), lambda t: quality.check_unique_combination(digested(t(table), *columns), columns))
 
 
 def declared_checks() -> list[Check]:
@@ -87,7 +89,9 @@ def declared_checks() -> list[Check]:
             "dim_booking",
             "booking_has_at_least_one_passenger",
             lambda t: quality.bookings_without_passenger(
-                t("dim_booking"), t("fact_ticket_transaction"), t("bridge_ticket_passenger")
+                digested(t("dim_booking"), "booking_id"),
+                digested(t("fact_ticket_transaction"), "booking_id", "ticket_id"),
+                digested(t("bridge_ticket_passenger"), "ticket_id", "passenger_id"),
             ),
         ),
         Check(
@@ -116,7 +120,7 @@ def warehouse_tables(spark: SparkSession, warehouse: Warehouse, raw: DataFrame)
 def _column_failures(df: DataFrame, table: str, column: str, names: list[str]) -> DataFrame:
     """The failures of a column's uniqueness and not-null checks from one count of its values."""
     missing = F.col(column).isNull()
-    values = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    values = digested(df, column).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
     counts = {f"unique_{column}": F.count_if(~missing & (F.col("rows") > 1)), f"not_null_{column}": F.coalesce(F.sum(F.when(missing, F.col("rows"))), F.lit(0))}
     found = values.agg(F.array(*[F.struct(F.lit(name).alias("check_name"), counts[name].alias("failures")) for name in names]).alias("found"))
     return found.select(F.explode("found").alias("x")).select(F.lit(table).alias("table_name"), "x.check_name", "x.failures")

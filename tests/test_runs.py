@@ -78,3 +78,12 @@ def test_a_report_that_blocks_is_evaluated_once(spark):
 
     rows = spark.createDataFrame([("t", "c", False)], "table_name string, check_name string, passed boolean").coalesce(1)
     assert audit.blocking_failures(rows.mapInPandas(check, rows.schema), {"t.c"}) == ["t.c"] and seen.value == 1
+
+
+def test_ids_are_shuffled_as_digests_where_only_counts_are_shown(spark):
+    ids = spark.createDataFrame([("a", "p"), ("a", "p"), ("a", None), (None, None), (None, None), ("b", "q")], "ticket_id string, passenger_id string")
+    declared = [c for c in audit.declared_checks() if (c.table, c.column) == ("tickets", "ticket_id") or c.name == "unique_combination_of_ticket_id_passenger_id"]
+    report = audit.quality_report(lambda name: ids, declared)
+    assert {r.check_name: r.failures for r in report.collect()} == {"unique_ticket_id": 1, "not_null_ticket_id": 2, "unique_combination_of_ticket_id_passenger_id": 2}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unhex(md5(") >= 3
