@@ -10,6 +10,7 @@ import pytest
 from tablesets import data_dir
 from fareline.jobs import checks, models, runs
 from fareline.jobs.context import BookingData
+from fareline.operators import reporting
 from fareline.plans import audit, daily_run
 from fareline.plans.build import Warehouse, build_models
 
@@ -87,3 +88,10 @@ def test_ids_are_shuffled_as_digests_where_only_counts_are_shown(spark):
     assert {r.check_name: r.failures for r in report.collect()} == {"unique_ticket_id": 1, "not_null_ticket_id": 2, "unique_combination_of_ticket_id_passenger_id": 2}
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("unhex(md5(") >= 3
+
+
+def test_the_monthly_summary_shuffles_digests_of_ids(spark, built):
+    _folder, _data, warehouse = built
+    tickets = reporting.report_tickets(warehouse.read(spark, "priced_tickets_all"))
+    summary = reporting.monthly_summary(tickets, *[warehouse.read(spark, name) for name in ("ticket_passengers", "ticket_segments", "master_passengers")])
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("unhex(md5(") >= 7
